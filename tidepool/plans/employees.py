@@ -86,7 +86,7 @@ def history(cl: DataFrame, span: int = scan.OFFSET_BUCKET) -> DataFrame:
     ``valid_to`` is the offset of the key's next change, found with a
     reversed skew-safe scan (latest-before along descending offsets).
     """
-    nxt = scan.last_before(cl, ["empNo"], [F.col("log_offset").desc()],
+    nxt = scan.last_before(cl, ["empNo"], [-F.col("log_offset")],
                            F.col("log_offset"), "valid_to",
                            -scan.offset_bucket(F.col("log_offset"), span))
     return (nxt.where(~F.col("deleted"))
@@ -125,3 +125,56 @@ def count_changes(cl: DataFrame, span: int = scan.OFFSET_BUCKET) -> DataFrame:
     return scan.running_sum(deltas, ["department"], ["log_offset", "delta"],
                             F.col("delta"), "count",
                             scan.offset_bucket(F.col("log_offset"), span))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_CHANGES_SQL = """
+(SELECT DISTINCT log_offset, empNo, employee IS NULL AS deleted, employee.name AS name,
+        employee.department AS department, employee.age AS age,
+        employee.salary AS salary, employee.title AS title
+ FROM employee_changes WHERE empNo IS NOT NULL)
+"""
+
+EMPLOYEE_SNAPSHOT_SQL = f"""
+SELECT empNo, name, department, age, salary, title, log_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY empNo ORDER BY log_offset DESC) AS rn
+  FROM {_CHANGES_SQL}) WHERE rn = 1 AND NOT deleted
+"""
+
+_TITLE_SQL = """(CASE WHEN coalesce(salary, 0) >= 10000 THEN 'Senior '
+                     WHEN coalesce(salary, 0) >= 5000 THEN 'MEDIUM ' ELSE 'Junior ' END
+                || coalesce(title, 'null'))"""
+_PASSES_SQL = "(NOT deleted AND department = 'IT' AND coalesce(age, 0) <= 65)"
+
+EMPLOYEE_TITLES_SQL = f"""
+SELECT empNo, name, department, age, salary, {_TITLE_SQL} AS title FROM (
+  SELECT *, row_number() OVER (PARTITION BY empNo ORDER BY log_offset DESC) AS rn
+  FROM {_CHANGES_SQL}) WHERE rn = 1 AND {_PASSES_SQL}
+"""
+
+EMPLOYEE_TITLE_CHANGES_SQL = f"""
+SELECT empNo, log_offset, NOT coalesce({_PASSES_SQL}, false) AS deleted,
+       CASE WHEN {_PASSES_SQL} THEN name END AS name,
+       CASE WHEN {_PASSES_SQL} THEN department END AS department,
+       CASE WHEN {_PASSES_SQL} THEN age END AS age,
+       CASE WHEN {_PASSES_SQL} THEN salary END AS salary,
+       CASE WHEN {_PASSES_SQL} THEN {_TITLE_SQL} END AS title
+FROM {_CHANGES_SQL}
+"""
+
+EMPLOYEE_HISTORY_SQL = f"""
+SELECT empNo, name, department, age, salary, title, log_offset AS valid_from,
+       valid_to, valid_to IS NULL AS current FROM (
+  SELECT *, lead(log_offset) OVER (PARTITION BY empNo ORDER BY log_offset) AS valid_to
+  FROM {_CHANGES_SQL}) WHERE NOT deleted
+"""
+
+DEPARTMENT_HEADCOUNT_SQL = f"""
+WITH c AS {_CHANGES_SQL},
+live AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY empNo
+                                                    ORDER BY log_offset DESC) AS rn FROM c)
+         WHERE rn = 1 AND NOT deleted AND department IS NOT NULL),
+depts AS (SELECT DISTINCT department FROM c WHERE NOT deleted AND department IS NOT NULL)
+SELECT d.department, count(l.empNo) AS count
+FROM depts d LEFT JOIN live l ON l.department = d.department GROUP BY d.department
+"""

@@ -122,3 +122,14 @@ def partition_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text records with the partition chosen by the key rule."""
     df = read_records(spark, tables_dir, "text_lines", ["log_offset", "line_key"])
     return target_partitions(df).select("log_offset", "line_key", "target_partition")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM raw_records"
+
+RULE_PARTITIONS_SQL = """
+SELECT DISTINCT log_offset, line_key,
+       CASE WHEN contains(line_key, '1') OR contains(line_key, '2') THEN 1 ELSE 0 END
+       AS target_partition
+FROM text_lines
+"""

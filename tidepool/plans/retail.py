@@ -177,3 +177,63 @@ def publish_all(spark: SparkSession, tables_dir: str, out_dir: str,
         return paths
     finally:
         stream.unpersist()
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_MASK_SQL = ("CASE WHEN length(creditCardNumber) >= 4 THEN 'XXXX-XXXX-XXXX-' || "
+             "right(creditCardNumber, 4) END")
+_POINTS_SQL = "CAST(trunc(coalesce(price, 0) * coalesce(quantity, 0)) AS BIGINT)"
+
+MASKED_PURCHASES_SQL = f"""
+SELECT log_offset, firstName, lastName, customerId, {_MASK_SQL} AS creditCardNumber,
+       itemPurchased, department, quantity, price, purchaseDate, zipCode
+FROM (SELECT DISTINCT * FROM purchase_log)
+"""
+
+PURCHASE_PATTERNS_SQL = """
+SELECT DISTINCT log_offset, itemPurchased, price, purchaseDate, zipCode FROM purchase_log
+"""
+
+PURCHASE_REWARDS_SQL = f"""
+SELECT log_offset, customerId, coalesce(price, 0) * coalesce(quantity, 0) AS purchaseAmount,
+       {_POINTS_SQL} AS rewardAmount, CAST(0 AS BIGINT) AS rewardTotal
+FROM (SELECT DISTINCT * FROM purchase_log)
+"""
+
+REWARD_RUNNING_TOTALS_SQL = f"""
+SELECT log_offset, customerId, coalesce(price, 0) * coalesce(quantity, 0) AS purchaseAmount,
+       {_POINTS_SQL} AS rewardAmount,
+       CAST(sum({_POINTS_SQL}) OVER (PARTITION BY customerId ORDER BY log_offset
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rewardTotal
+FROM (SELECT DISTINCT * FROM purchase_log WHERE customerId IS NOT NULL)
+"""
+
+LARGE_PURCHASES_SQL = f"""
+SELECT log_offset, purchaseDate AS transactionDate, firstName, lastName, customerId,
+       {_MASK_SQL} AS creditCardNumber, itemPurchased, department, quantity, price,
+       purchaseDate, zipCode
+FROM (SELECT DISTINCT * FROM purchase_log) WHERE price > 1000
+"""
+
+DEPARTMENT_ROUTES_SQL = f"""
+SELECT log_offset, department AS route, firstName, lastName, customerId,
+       {_MASK_SQL} AS creditCardNumber, itemPurchased, department, quantity, price,
+       purchaseDate, zipCode
+FROM (SELECT DISTINCT * FROM purchase_log) WHERE department IN ('coffee', 'electic')
+"""
+
+REWARD_BALANCES_SQL = f"""
+SELECT customerId, count(*) AS purchases, CAST(sum({_POINTS_SQL}) AS BIGINT) AS reward_points,
+       max(purchaseDate) AS last_purchase
+FROM (SELECT DISTINCT * FROM purchase_log) WHERE customerId IS NOT NULL GROUP BY customerId
+"""
+
+HOURLY_DEPARTMENT_SALES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchase_log
+           WHERE department IS NOT NULL AND purchaseDate IS NOT NULL),
+b AS (SELECT *, (epoch_us(purchaseDate) // 3600000000) * 3600000000 AS ws FROM p)
+SELECT department, make_timestamp(ws) AS window_start,
+       make_timestamp(ws + 3600000000) AS window_end, count(*) AS purchases,
+       coalesce(sum(price * quantity), 0) AS amount
+FROM b GROUP BY department, ws
+"""

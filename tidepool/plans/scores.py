@@ -47,3 +47,17 @@ def shot_json_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
                        ["playerName", "offset"])
                  .select("playerName", "partition", "offset", "count", "best_score",
                          "last_score"))
+
+
+# Reference SQL (DuckDB) stating what the scoreboard returns.
+SCOREBOARD_SQL = """
+WITH s AS (SELECT DISTINCT log_offset, playerName, coalesce(shot.score, 0) AS score
+           FROM shot_log WHERE playerName IS NOT NULL AND shot IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY playerName ORDER BY log_offset) AS count,
+             max(score) OVER (PARTITION BY playerName ORDER BY log_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best_score
+      FROM s)
+SELECT playerName, log_offset, CAST(count AS INTEGER) AS count,
+       CAST(best_score AS INTEGER) AS best_score, CAST(score AS INTEGER) AS last_score
+FROM r WHERE count <= 10 AND best_score > 8
+"""

@@ -78,3 +78,22 @@ def survey_statistics(spark: SparkSession, tables_dir: str,
     else:
         template = spark.range(1).select(F.lit(template_id).alias("templateId"))
     return statistics(subs, questions, template)
+
+
+# Reference SQL (DuckDB): option counts for the first valid template.
+FIRST_TEMPLATE_OPTION_COUNTS_SQL = """
+WITH t AS (SELECT templateId FROM survey_templates WHERE isValid ORDER BY position LIMIT 1),
+s AS (SELECT DISTINCT submission_id, template_id, payload FROM survey_submissions
+      WHERE template_id = (SELECT templateId FROM t)
+        AND json_valid(payload) AND json_type(payload) = 'ARRAY'
+        AND NOT EXISTS (SELECT 1 FROM unnest(CAST(json(payload) AS JSON[])) u(e)
+                        WHERE json_type(e) <> 'OBJECT')),
+a AS (SELECT DISTINCT submission_id, e ->> 'questionId' AS questionId,
+             e ->> 'answer' AS option_value
+      FROM s, unnest(CAST(json(payload) AS JSON[])) u(e)),
+c AS (SELECT questionId, option_value, count(*) AS count FROM a GROUP BY ALL)
+SELECT q.template_id AS templateId, (SELECT count(*) FROM s) AS totalNumber, q.questionId,
+       q.question, q.option_value, q.option_label, coalesce(c.count, 0) AS count
+FROM survey_questions q LEFT JOIN c USING (questionId, option_value)
+WHERE q.template_id = (SELECT templateId FROM t)
+"""

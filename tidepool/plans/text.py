@@ -192,3 +192,101 @@ def frequent_words(df: DataFrame, support: float = 0.002,
 def word_frequency_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent words (≥ 0.2% of tokens) with their counts."""
     return frequent_words(lines(spark, tables_dir, "line", where=F.col("line").isNotNull()))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.  DuckDB maps
+# 'ß' and 'ﬁ' to single upper-case characters and 'İ' to a plain 'i'; the
+# replacements below spell out the full Unicode mappings the jobs use.
+_UPPER = "upper(replace(replace({x}, 'ß', 'ss'), 'ﬁ', 'fi'))"
+_LOWER = "lower(replace({x}, 'İ', 'i' || chr(775)))"
+_SPACE_TOKENS = """(CASE WHEN {x} = '' THEN [''] WHEN rtrim({x}, ' ') = '' THEN []::VARCHAR[]
+     ELSE string_split(rtrim({x}, ' '), ' ') END)"""
+_LINES = "(SELECT DISTINCT * FROM text_lines)"
+
+NORMALIZED_LINES_SQL = f"""
+SELECT log_offset, line_key, {_UPPER.format(x='line')} AS line
+FROM {_LINES} WHERE line IS NOT NULL AND length(line) > 5
+"""
+
+KEYWORD_LABELS_SQL = f"""
+SELECT log_offset, CASE WHEN contains(line, 'kafka') THEN 'filter-print-processor'
+                        ELSE 'filternot-print-processor' END AS label, line_key, line
+FROM {_LINES}
+"""
+
+TOKEN_LENGTHS_SQL = f"""
+SELECT log_offset, CAST(pos - 1 AS INTEGER) AS position, tokens[pos] AS word,
+       CAST(length(tokens[pos]) AS INTEGER) AS length
+FROM (SELECT log_offset, {_SPACE_TOKENS.format(x='line')} AS tokens
+      FROM {_LINES} WHERE line IS NOT NULL) t,
+     range(1, len(tokens) + 1) r(pos)
+"""
+
+LINE_LENGTHS_SQL = f"""
+SELECT log_offset, line AS new_key, CAST(length(line) AS INTEGER) AS new_value
+FROM {_LINES} WHERE line IS NOT NULL
+"""
+
+UPPER_VALUES_SQL = f"""
+SELECT log_offset, {_UPPER.format(x='line')} AS upper_value,
+       {_UPPER.format(x="(coalesce(line_key, 'null') || '---' || line)")} AS keyed_value
+FROM {_LINES} WHERE line IS NOT NULL
+"""
+
+REKEYED_LINES_SQL = f"SELECT log_offset, line AS key, line AS value FROM {_LINES}"
+
+BRANCHED_LINES_SQL = f"""
+SELECT log_offset, branch,
+       CASE WHEN branch = 'StreamUpperCase' THEN {_UPPER.format(x='line')} ELSE line END AS value,
+       branch IN ('Apache', 'default') AS merged
+FROM (SELECT *, CASE WHEN contains(line, 'Apache') THEN 'Apache'
+                     WHEN contains(line, 'Kafka') THEN 'Kafka'
+                     WHEN contains(line, 'Stream') THEN 'StreamUpperCase'
+                     ELSE 'default' END AS branch
+      FROM {_LINES} WHERE line IS NOT NULL)
+"""
+
+FOREACH_TEXT_SQL = f"""
+SELECT log_offset, 'key:' || coalesce(line_key, 'null') || ', value:' || coalesce(line, 'null')
+       AS text FROM {_LINES}
+"""
+
+FORWARDED_LINES_SQL = f"""
+SELECT log_offset, line_key AS key, {_UPPER.format(x='line')} AS value FROM {_LINES}
+"""
+
+LOWER_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count FROM (
+  SELECT unnest({_SPACE_TOKENS.format(x=_LOWER.format(x='line'))}) AS word
+  FROM {_LINES} WHERE line IS NOT NULL) GROUP BY word
+"""
+
+EXACT_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count FROM (
+  SELECT unnest({_SPACE_TOKENS.format(x='line')}) AS word
+  FROM {_LINES} WHERE line IS NOT NULL) GROUP BY word
+"""
+
+_WS = "[ \\t\\n\\v\\f\\r]"
+RUNNING_WORD_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT log_offset, CASE WHEN line = '' THEN ['']
+                          WHEN regexp_replace(line, '{_WS}+$', '') = '' THEN []::VARCHAR[]
+                          ELSE regexp_split_to_array(regexp_replace(line, '{_WS}+$', ''),
+                                                     '{_WS}+') END AS tokens
+  FROM {_LINES} WHERE line IS NOT NULL),
+o AS (SELECT log_offset, CAST(pos - 1 AS INTEGER) AS position, tokens[pos] AS word
+      FROM t, range(1, len(tokens) + 1) r(pos))
+SELECT log_offset, position, word,
+       count(*) OVER (PARTITION BY word ORDER BY log_offset, position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+FROM o
+"""
+
+WINDOWED_WORD_COUNTS_SQL = f"""
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+       word, count(*) AS count FROM (
+  SELECT (epoch_us(log_time) // 10000000) * 10000000 AS ws,
+         unnest({_SPACE_TOKENS.format(x='line')}) AS word
+  FROM {_LINES} WHERE line IS NOT NULL) GROUP BY ws, word
+"""

@@ -35,7 +35,8 @@ def updates(spark: SparkSession, tables_dir: str, name: str,
 def stream_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user-name stream read as a table of upserts and deletes."""
     cl = updates(spark, tables_dir, NAMES, distinct=False)
-    return tables.snapshot(cl, ["userKey"], "log_offset", ["userKey", "value", "log_offset"])
+    snap = tables.snapshot(cl, ["userKey"], "log_offset", ["userKey", "value", "log_offset"])
+    return snap.select("userKey", "value", "log_offset")
 
 
 def changes_with_old_value(cl: DataFrame) -> DataFrame:
@@ -133,3 +134,82 @@ def table_table_join(spark: SparkSession, tables_dir: str) -> DataFrame:
                               ["userKey"])
     return joined.select("userKey", F.concat("name", F.lit(" come from "), "address")
                          .alias("value"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+NAME_TABLE_SQL = """
+SELECT userKey, value, log_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY userKey ORDER BY log_offset DESC) AS rn
+  FROM (SELECT DISTINCT * FROM name_updates WHERE userKey IS NOT NULL))
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+ADDRESS_CHANGES_SQL = """
+SELECT userKey, log_offset, value,
+       lag(value) OVER (PARTITION BY userKey ORDER BY log_offset) AS old_value,
+       value IS NULL AS deleted
+FROM (SELECT DISTINCT * FROM address_updates WHERE userKey IS NOT NULL)
+"""
+
+ADDRESS_COMPACTION_SQL = """
+SELECT userKey, log_offset, log_time, value, value IS NULL AS deleted FROM (
+  SELECT *, row_number() OVER (PARTITION BY userKey ORDER BY log_offset DESC) AS rn
+  FROM (SELECT DISTINCT * FROM address_updates WHERE userKey IS NOT NULL)) WHERE rn = 1
+"""
+
+ADDRESSES_AS_OF_SQL = """
+SELECT userKey, value, log_time, log_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY userKey ORDER BY log_time DESC, log_offset DESC) AS rn
+  FROM (SELECT DISTINCT * FROM address_updates WHERE userKey IS NOT NULL
+        AND log_time <= TIMESTAMPTZ '2026-03-04 00:00:00+00'))
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+_LIVE_SQL = "(SELECT DISTINCT * FROM {t} WHERE userKey IS NOT NULL AND value IS NOT NULL)"
+
+NAME_ADDRESS_PAIRS_SQL = f"""
+SELECT n.userKey, n.log_offset AS left_offset, a.log_offset AS right_offset,
+       n.value || ' ' || a.value AS value
+FROM {_LIVE_SQL.format(t='name_updates')} n JOIN {_LIVE_SQL.format(t='address_updates')} a
+  ON n.userKey = a.userKey
+ AND abs(epoch_us(n.log_time) - epoch_us(a.log_time)) <= 60000000
+"""
+
+NAME_ADDRESS_LEFT_PAIRS_SQL = f"""
+SELECT n.userKey, n.log_offset AS left_offset, a.log_offset AS right_offset,
+       n.value || ' ' || coalesce(a.value, 'null') AS value
+FROM {_LIVE_SQL.format(t='name_updates')} n LEFT JOIN {_LIVE_SQL.format(t='address_updates')} a
+  ON n.userKey = a.userKey
+ AND abs(epoch_us(n.log_time) - epoch_us(a.log_time)) <= 60000000
+"""
+
+_ASOF_SQL = f"""
+WITH n AS {_LIVE_SQL.format(t='name_updates')},
+a AS (SELECT DISTINCT * FROM address_updates WHERE userKey IS NOT NULL),
+j AS (SELECT n.userKey, n.log_offset, n.value AS name, (
+        SELECT a.value FROM a WHERE a.userKey = n.userKey AND a.log_time <= n.log_time
+        ORDER BY a.log_time DESC, a.log_offset DESC LIMIT 1) AS address
+      FROM n)
+"""
+
+NAMES_WITH_ADDRESS_SQL = _ASOF_SQL + """
+SELECT userKey, log_offset, name || ' come from ' || address AS value
+FROM j WHERE address IS NOT NULL
+"""
+
+NAMES_WITH_ADDRESS_OR_NA_SQL = _ASOF_SQL + """
+SELECT userKey, log_offset, name || ' come from ' || coalesce(address, 'N/A') AS value FROM j
+"""
+
+CURRENT_NAME_ADDRESS_SQL = """
+WITH n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY userKey
+                                                       ORDER BY log_offset DESC) AS rn
+                          FROM name_updates WHERE userKey IS NOT NULL)
+           WHERE rn = 1 AND value IS NOT NULL),
+a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY userKey
+                                                  ORDER BY log_offset DESC) AS rn
+                     FROM address_updates WHERE userKey IS NOT NULL)
+      WHERE rn = 1 AND value IS NOT NULL)
+SELECT n.userKey, n.value || ' come from ' || a.value AS value
+FROM n JOIN a ON n.userKey = a.userKey
+"""

@@ -134,3 +134,72 @@ def assign_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = stamp_processing_time(views(spark, tables_dir, "remoteAddr",
                                      where=F.col("remoteAddr").isNotNull()))
     return windows.window_counts(df, "remoteAddr", "processing_time", "1 minute")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; windows are
+# computed with epoch arithmetic on microseconds.
+_VIEWS = "(SELECT DISTINCT * FROM page_views)"
+
+ADDRESS_MINUTE_COUNTS_SQL = f"""
+SELECT remoteAddr, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       count(*) AS count
+FROM (SELECT remoteAddr, (epoch_us(log_time) // 60000000) * 60000000 AS ws
+      FROM {_VIEWS} WHERE remoteAddr IS NOT NULL) GROUP BY remoteAddr, ws
+"""
+
+RATE_ALERTS_SQL = f"SELECT * FROM ({ADDRESS_MINUTE_COUNTS_SQL}) WHERE count > 10"
+
+HOPPING_URL_COUNTS_SQL = f"""
+SELECT url, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       count(*) AS count
+FROM (SELECT url, (epoch_us(log_time) // 10000000) * 10000000 - k * 10000000 AS ws
+      FROM {_VIEWS}, range(0, 6) r(k) WHERE url IS NOT NULL) GROUP BY url, ws
+"""
+
+SLIDING_URL_COUNTS_SQL = f"""
+WITH v AS (SELECT url, epoch_us(log_time) // 1000 AS t FROM {_VIEWS} WHERE url IS NOT NULL),
+e AS (SELECT DISTINCT url, t AS e FROM v UNION SELECT DISTINCT url, t + 60001 AS e FROM v)
+SELECT e.url, make_timestamp((e.e - 60000) * 1000) AS window_start,
+       make_timestamp(e.e * 1000) AS window_end, count(*) AS count
+FROM e JOIN v ON v.url = e.url AND v.t BETWEEN e.e - 60000 AND e.e
+GROUP BY e.url, e.e
+"""
+
+ADDRESS_SESSIONS_SQL = f"""
+WITH v AS (SELECT remoteAddr, epoch_us(log_time) // 1000 AS t FROM {_VIEWS} WHERE remoteAddr IS NOT NULL),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY remoteAddr ORDER BY t) <= 60000
+                     THEN 0 ELSE 1 END AS starts FROM v),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY remoteAddr ORDER BY t
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT remoteAddr, make_timestamp(min(t) * 1000) AS session_start,
+       make_timestamp(max(t) * 1000) AS session_end, count(*) AS count
+FROM s GROUP BY remoteAddr, sid
+"""
+
+CLOSED_URL_MINUTES_SQL = f"""
+WITH v AS {_VIEWS}
+SELECT url, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       count(*) AS count
+FROM (SELECT url, (epoch_us(log_time) // 60000000) * 60000000 AS ws FROM v WHERE url IS NOT NULL)
+GROUP BY url, ws
+HAVING ws + 60000000 <= (SELECT epoch_us(max(log_time)) FROM v)
+"""
+
+_LATE_SQL = f"""
+WITH v AS {_VIEWS},
+f AS (SELECT *, (epoch_us(log_time) // 60000000) * 60000000 AS ws,
+             max(epoch_us(log_time)) OVER (PARTITION BY log_partition ORDER BY log_offset
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM v),
+l AS (SELECT *, coalesce(ws + 60000000 <= seen, false) AS late FROM f)
+"""
+
+LATE_VIEWS_SQL = _LATE_SQL + """
+SELECT log_offset, log_partition, log_time, make_timestamp(ws) AS window_start, late FROM l
+"""
+
+ON_TIME_URL_MINUTES_SQL = _LATE_SQL + """
+SELECT url, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       count(*) AS count
+FROM l WHERE NOT late AND url IS NOT NULL GROUP BY url, ws
+"""
