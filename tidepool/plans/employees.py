@@ -178,3 +178,28 @@ depts AS (SELECT DISTINCT department FROM c WHERE NOT deleted AND department IS
 SELECT d.department, count(l.empNo) AS count
 FROM depts d LEFT JOIN live l ON l.department = d.department GROUP BY d.department
 """
+
+
+def employee_table_merge(spark: SparkSession, tables_dir: str,
+                         batches: int = 4) -> DataFrame:
+    """Upsert the changelog batch by batch into a persistent employee table.
+
+    The log is cut into ``batches`` consecutive offset ranges (from the
+    observed offset bounds) and merged in order; the last batch is then
+    applied again to show it changes nothing.  Returns the target's live
+    rows after the last merge.
+    """
+    from tidepool.session import run_folder
+    from tidepool.sources import ingest
+    target = run_folder(spark, "employee_table_merge")
+    cl = changelog(spark, tables_dir, distinct=False)
+    low, high = cl.agg(F.min("log_offset"), F.max("log_offset")).first()
+    if low is None:
+        return current(cl).select("empNo", *FIELDS, "log_offset")
+    width = (high - low) // batches + 1
+    cuts = [(low + i * width, low + (i + 1) * width) for i in range(batches)]
+    for start, end in cuts + cuts[-1:]:
+        batch = cl.where((F.col("log_offset") >= start) & (F.col("log_offset") < end))
+        ingest.merge_batch(spark, batch, target, ["empNo"], "log_offset", FIELDS)
+    table = ingest.merged_table(spark, target)
+    return table.where(~F.col("deleted")).select("empNo", *FIELDS, "log_offset")

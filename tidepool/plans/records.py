@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import decode_json
+from tidepool.schemas import TABLES
 from tidepool.sources.logs import read_records
 
 TABLE = "raw_records"
 RECORD_ID = ["topic", "partition", "offset"]
+TABLES_SCHEMA = TABLES[TABLE]
 SHOT_FIELDS = [("playerName", "string"), ("score", "int")]
 TRANSACTION_FIELDS = [
     ("firstName", "string"), ("lastName", "string"), ("customerId", "string"),
@@ -133,3 +135,20 @@ SELECT DISTINCT log_offset, line_key,
        AS target_partition
 FROM text_lines
 """
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest raw records in repeated runs; return the committed progress.
+
+    The first run takes everything; a second run finds nothing new and
+    commits nothing.  Target and progress live in a fresh folder under the
+    session's checkpoint root.
+    """
+    from tidepool.session import run_folder
+    from tidepool.sources import ingest
+    root = run_folder(spark, "incremental_ingest")
+    source = spark.read.schema(TABLES_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/{TABLE}.parquet")
+    for _ in range(2):
+        ingest.ingest_run(spark, source, f"{root}/target", f"{root}/state")
+    return ingest.committed_progress(spark, f"{root}/state").select(
+        "topic", "partition", "next_offset")

@@ -237,3 +237,27 @@ SELECT department, make_timestamp(ws) AS window_start,
        coalesce(sum(price * quantity), 0) AS amount
 FROM b GROUP BY department, ws
 """
+
+
+# ISO-8601 text with milliseconds and a numeric UTC offset.
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
+
+
+def as_json_records(df: DataFrame) -> DataFrame:
+    """Purchases as JSON key and value texts; nulls written, times in ISO-8601."""
+    options = {"ignoreNullFields": "false", "timestampFormat": JSON_TIME_FORMAT}
+    key = F.to_json(F.struct(F.col("customerId"),
+                             F.col("purchaseDate").alias("transactionDate")), options)
+    value = F.to_json(F.struct(*[F.col(c) for c in TRANSACTION_FIELDS]), options)
+    return df.select("log_offset", key.alias("key_json"), value.alias("value_json"))
+
+
+def json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases published as JSON keys and values, written to an output table.
+
+    Returns the written records read back.
+    """
+    from tidepool.session import run_folder
+    path = sinks.write_table(as_json_records(purchases(spark, tables_dir)),
+                             run_folder(spark, "json_export"))
+    return spark.read.schema("log_offset bigint, key_json string, value_json string").parquet(path)

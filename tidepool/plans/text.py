@@ -290,3 +290,61 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS wind
          unnest({_SPACE_TOKENS.format(x='line')}) AS word
   FROM {_LINES} WHERE line IS NOT NULL) GROUP BY ws, word
 """
+
+
+def count_records(counts: DataFrame) -> DataFrame:
+    """Word counts as keyed binary records: UTF-8 key, 8-byte big-endian count."""
+    from tidepool.sources.sinks import big_endian_long, keyed_records, utf8_bytes
+    return keyed_records(counts, utf8_bytes(F.col("word")), big_endian_long(F.col("count")))
+
+
+def sink_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts written as keyed binary records, read back.
+
+    The output folder is overwritten as a whole, so a rerun leaves one
+    record per word.
+    """
+    from tidepool.session import run_folder
+    from tidepool.sources.sinks import write_table
+    path = run_folder(spark, "sink_records")
+    records_df = count_records(word_count(spark, tables_dir))
+    for _ in range(2):
+        write_table(records_df, path)
+    return spark.read.schema("key binary, value binary").parquet(path)
+
+
+def feed_activity_step(key, state, rows):
+    """Per-feed fold: lines seen, words seen and the longest line so far.
+
+    State is a tuple (lines, words, longest); one output row per record.
+    """
+    import pandas as pd
+    lines_seen, words_seen, longest = state or (0, 0, 0)
+    out_lines, out_words, out_longest = [], [], []
+    for text_value in rows["line"]:
+        lines_seen += 1
+        n_words = len(text_value.split(" ")) if text_value else 0
+        words_seen += n_words
+        longest = max(longest, len(text_value) if text_value else 0)
+        out_lines.append(lines_seen)
+        out_words.append(words_seen)
+        out_longest.append(longest)
+    out = pd.DataFrame({"line_key": rows["line_key"], "log_offset": rows["log_offset"],
+                        "lines_seen": out_lines, "words_seen": out_words,
+                        "longest_line": out_longest})
+    return (lines_seen, words_seen, longest), out
+
+
+FEED_ACTIVITY_SCHEMA = ("line_key string, log_offset bigint, lines_seen bigint, "
+                        "words_seen bigint, longest_line bigint")
+
+
+def process_with_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run a caller-style stateful fold over each feed's lines in log order.
+
+    The fold (``feed_activity_step``) keeps per-feed counts of lines and
+    words and the longest line, emitting the state after each record.
+    """
+    from tidepool.operators.state import process_with_state as run_state
+    df = lines(spark, tables_dir, "line_key", "line", where=F.col("line_key").isNotNull())
+    return run_state(df, "line_key", ["log_offset"], feed_activity_step, FEED_ACTIVITY_SCHEMA)
