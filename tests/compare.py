@@ -63,3 +63,12 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int
         f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
     return sum(exp_rows.values())
+
+
+def assert_same_frames(left, right, digits: int = 6) -> None:
+    """Assert two Spark DataFrames hold the same rows (as multisets, by column name)."""
+    cols = right.columns
+    assert sorted(left.columns) == sorted(cols), (left.columns, cols)
+    a = rows([tuple(r) for r in left.select(*cols).collect()], digits)
+    b = rows([tuple(r) for r in right.collect()], digits)
+    assert a == b, f"{sum((a - b).values())} extra, {sum((b - a).values())} missing"

@@ -7,6 +7,8 @@ from datetime import datetime, timedelta, timezone
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_frames
+
 from tidepool.operators import state, windows
 from tidepool.plans import sales, text
 
@@ -78,7 +80,7 @@ def test_process_with_state_matches_running_count(spark, sf0001):
     folded = state.process_with_state(occ, "word", ["log_offset", "position"], count_step,
                                       "log_offset bigint, position int, word string, n bigint")
     expected = text.running_counts(lines, span=64)
-    assert folded.exceptAll(expected).count() == 0 and expected.exceptAll(folded).count() == 0
+    assert_same_frames(folded, expected)
 
 
 def test_champion_uses_total_across_departments(spark):

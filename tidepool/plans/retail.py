@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tidepool.functions.retail import mask_card, purchase_amount, reward_points
 from tidepool.operators import scan
 from tidepool.operators.records import route
-from tidepool.schemas import TRANSACTION_FIELDS
+from tidepool.schemas import TRANSACTION, TRANSACTION_FIELDS
 from tidepool.sources.logs import read_records
 from tidepool.sources import sinks
 
 TABLE = "purchase_log"
 LARGE_PRICE = 1000.0
+TRANSACTION_DDL = TRANSACTION
 # Departments routed to their own outputs (the shop spells 'electic' so).
 ROUTED_DEPARTMENTS = ["coffee", "electic"]
 
