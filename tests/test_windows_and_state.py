@@ -107,3 +107,25 @@ def test_department_stats(spark):
     got = {r.department: (r["count"], r.total_sales, r.average_sales)
            for r in sales.department_stats(df).collect()}
     assert got == {"Electronics": (2, 199.0, 99.5), "Food": (3, 862.0, 862.0 / 3)}
+
+
+def test_sessions_match_a_plain_fold_across_buckets(spark):
+    import random
+    rng = random.Random(3)
+    rows = [(rng.choice(["hot"] * 5 + ["a", "b"]), rng.randint(0, 3000)) for _ in range(300)]
+    df = spark.createDataFrame([(k, T0 + timedelta(seconds=s)) for k, s in rows],
+                               "key string, ts timestamp")
+    expected = []
+    for key in sorted({k for k, _ in rows}):
+        times = sorted(s for k, s in rows if k == key)
+        start, last, n = times[0], times[0], 1
+        for t in times[1:]:
+            if t - last <= 60:
+                last, n = t, n + 1
+            else:
+                expected.append((key, at(start), at(last), n))
+                start, last, n = t, t, 1
+        expected.append((key, at(start), at(last), n))
+    for bucket in (7, 45, 100_000):
+        got = windows.sessions(df, "key", "ts", 60, bucket_seconds=bucket).collect()
+        assert sorted(tuple(r) for r in got) == sorted(expected), bucket

@@ -72,21 +72,36 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 60,
     """Sessions per key: records at most ``gap`` apart (inclusive) share one.
 
     Reports ``session_start`` (first time), ``session_end`` (last time) and
-    ``count``.  Gaps-and-islands with two skew-safe scans: the previous
-    time of the key marks session starts, and the latest start at or
-    before each record names its session.
+    ``count``.  Gaps and islands over (key, time bucket): inside a bucket,
+    a record more than ``gap`` after its predecessor starts a session; a
+    small per-bucket summary (first and last time, last local start)
+    carries the previous time and the open session across buckets, so a
+    hot key's history is split over many tasks.
     """
     gap = gap_seconds * 1_000_000
-    tu = F.unix_micros(F.col(time))
-    points = df.select(F.col(key), tu.alias("t")).groupBy(key, "t").agg(
-        F.count(F.lit(1)).alias("n"))
-    bucket = F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000))
-    prev = keyed_scan(points, [key], ["t"], F.col("t"), "max", bucket, "prev",
-                      inclusive=False)
-    starts = prev.withColumn(
-        "start", F.when(F.col("prev").isNull() | (F.col("t") - F.col("prev") > gap),
-                        F.col("t")))
-    labelled = keyed_scan(starts, [key], ["t"], F.col("start"), "max", bucket, "sid")
+    points = (df.select(F.col(key), F.unix_micros(F.col(time)).alias("t"))
+                .groupBy(key, "t").agg(F.count(F.lit(1)).alias("n")))
+    staged = (points.withColumn("b", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
+                    .repartition(key, "b"))
+    in_bucket = Window.partitionBy(key, "b").orderBy("t")
+    prev = F.lag("t").over(in_bucket)
+    local = (staged.withColumn("_start", F.when(prev.isNotNull() & (F.col("t") - prev > gap),
+                                                F.col("t")))
+                   .withColumn("_local_sid", F.max("_start").over(
+                       in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    earlier = Window.partitionBy(key).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = (local.groupBy(key, "b")
+                    .agg(F.min("t").alias("_first"), F.max("t").alias("_last"),
+                         F.max("_start").alias("_last_local_start"))
+                    .withColumn("_prev_last", F.max("_last").over(earlier))
+                    .withColumn("_first_start", F.when(
+                        F.col("_prev_last").isNull()
+                        | (F.col("_first") - F.col("_prev_last") > gap), F.col("_first")))
+                    .withColumn("_bucket_start", F.coalesce("_last_local_start", "_first_start"))
+                    .withColumn("_carried", F.last("_bucket_start", ignorenulls=True).over(earlier))
+                    .select(key, "b", "_first_start", "_carried"))
+    labelled = local.join(summary, [key, "b"]).withColumn(
+        "sid", F.coalesce("_local_sid", "_first_start", "_carried"))
     return (labelled.groupBy(key, "sid")
             .agg(F.max("t").alias("last"), F.sum("n").alias("count"))
             .select(key, F.timestamp_micros(F.col("sid")).alias("session_start"),
