@@ -79,8 +79,7 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 60,
     hot key's history is split over many tasks.
     """
     gap = gap_seconds * 1_000_000
-    points = (df.select(F.col(key), F.unix_micros(F.col(time)).alias("t"))
-                .groupBy(key, "t").agg(F.count(F.lit(1)).alias("n")))
+    points = df.select(F.col(key), F.unix_micros(F.col(time)).alias("t"))
     staged = (points.withColumn("b", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
                     .repartition(key, "b"))
     in_bucket = Window.partitionBy(key, "b").orderBy("t")
@@ -103,7 +102,7 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 60,
     labelled = local.join(summary, [key, "b"]).withColumn(
         "sid", F.coalesce("_local_sid", "_first_start", "_carried"))
     return (labelled.groupBy(key, "sid")
-            .agg(F.max("t").alias("last"), F.sum("n").alias("count"))
+            .agg(F.max("t").alias("last"), F.count(F.lit(1)).alias("count"))
             .select(key, F.timestamp_micros(F.col("sid")).alias("session_start"),
                     F.timestamp_micros(F.col("last")).alias("session_end"),
                     F.col("count").cast("bigint").alias("count")))
