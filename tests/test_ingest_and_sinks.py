@@ -116,3 +116,51 @@ def test_survey_statistics_on_worked_case(spark):
         ("1", "A"): 2, ("1", "B"): 0, ("1", "C"): 1, ("1", "D"): 0,
         ("2", "A"): 0, ("2", "B"): 2, ("2", "C"): 0, ("2", "D"): 0}
     assert {v[0] for v in got.values()} == {3}
+
+
+def test_normalize_reports_metrics(spark, sf0001, scratch_dir):
+    metrics = text.publish_normalized(spark, sf0001, f"{scratch_dir}/norm")
+    written = spark.read.parquet(f"{scratch_dir}/norm")
+    assert metrics["kept"] == written.count()
+    assert metrics["read"] == text.lines(spark, sf0001, "line").count()
+    assert written.where(F.col("line") != F.upper("line")).count() == 0
+
+
+def test_decoded_records_quarantine_raw_bytes(spark, sf0001, scratch_dir):
+    paths = records.publish_decoded(records.decoded_shots(spark, sf0001), scratch_dir)
+    bad = spark.read.parquet(paths["quarantine"])
+    good = spark.read.parquet(paths["records"])
+    total = records.json_ingest(spark, sf0001)
+    assert bad.count() + good.count() == total.count()
+    assert bad.where(F.col("value").isNull()).count() == 0 or \
+        bad.schema["value"].dataType.simpleString() == "binary"
+
+
+def test_headcount_changes_end_at_group_counts(spark, sf0001):
+    changes = employees.department_headcount_changes(spark, sf0001)
+    last = {r.department: r["count"] for r in changes.orderBy("log_offset", "delta").collect()}
+    final = {r.department: r["count"] for r in employees.table_group_count(spark, sf0001).collect()}
+    assert last == final
+
+
+def test_survey_publish_splits_ok_and_rejected(spark, sf0001, scratch_dir):
+    paths = surveys.publish_submissions(spark, sf0001, scratch_dir)
+    ok = spark.read.parquet(paths["submissions"])
+    bad = spark.read.parquet(paths["quarantine"])
+    states = surveys.survey_ingest(spark, sf0001)
+    assert ok.count() == states.where("status = 'ok'").count()
+    assert bad.count() == states.where("status = 'rejected'").count()
+
+
+def test_history_extends_without_rewriting_closed_versions(spark, sf0001, scratch_dir):
+    cl = employees.changelog(spark, sf0001)
+    high = cl.agg(F.max("log_offset")).first()[0]
+    cuts = [0, high // 3, 2 * high // 3, high + 1]
+    for lo, hi in zip(cuts[:-1], cuts[1:]):
+        batch = cl.where((F.col("log_offset") >= lo) & (F.col("log_offset") < hi))
+        ingest.extend_history(spark, scratch_dir, batch, ["empNo"], "log_offset", employees.FIELDS)
+    first_closed = spark.read.parquet(f"{scratch_dir}/closed/batch=1").count()
+    got = ingest.read_history(spark, scratch_dir)
+    expected = employees.history(cl).drop("current")
+    assert_same_frames(got, expected)
+    assert spark.read.parquet(f"{scratch_dir}/closed/batch=1").count() == first_closed

@@ -203,3 +203,16 @@ def employee_table_merge(spark: SparkSession, tables_dir: str,
         ingest.merge_batch(spark, batch, target, ["empNo"], "log_offset", FIELDS)
     table = ingest.merged_table(spark, target)
     return table.where(~F.col("deleted")).select("empNo", *FIELDS, "log_offset")
+
+
+def department_headcount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount per department after every employee change.
+
+    Each change retracts the employee from the department of its previous
+    live version and adds it to the new one; ``count`` is the department's
+    running headcount after the change.  The last row per department
+    equals ``table_group_count``.
+    """
+    out = count_changes(changelog(spark, tables_dir))
+    return out.select("log_offset", "department", "delta",
+                      F.col("count").cast("bigint").alias("count"))

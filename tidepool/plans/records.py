@@ -152,3 +152,22 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         ingest.ingest_run(spark, source, f"{root}/target", f"{root}/state")
     return ingest.committed_progress(spark, f"{root}/state").select(
         "topic", "partition", "next_offset")
+
+
+def publish_decoded(decoded_df: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write decoded records and quarantine the rejected ones with their raw bytes.
+
+    ``records`` holds ok and deleted rows (a delete is a tombstone with null
+    fields); ``quarantine`` holds rejected rows with the undecoded value.
+    Both outputs are overwritten as a whole, so a rerun is harmless.
+    """
+    from tidepool.sources.sinks import write_table
+    good = decoded_df.where(F.col("status") != "rejected").drop("value")
+    return {"records": write_table(good, f"{out_dir}/records"),
+            "quarantine": write_table(quarantine(decoded_df), f"{out_dir}/quarantine")}
+
+
+def publish_distinct(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the raw log without redelivered copies."""
+    from tidepool.sources.sinks import write_table
+    return write_table(record_dedup(spark, tables_dir), out_dir)

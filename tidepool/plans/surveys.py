@@ -97,3 +97,15 @@ SELECT q.template_id AS templateId, (SELECT count(*) FROM s) AS totalNumber, q.q
 FROM survey_questions q LEFT JOIN c USING (questionId, option_value)
 WHERE q.template_id = (SELECT templateId FROM t)
 """
+
+
+def publish_submissions(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Forward ok submissions keyed by template and quarantine rejected payloads."""
+    from tidepool.sources.sinks import write_table
+    raw = read_records(spark, tables_dir, "survey_submissions", ["template_id", "payload"])
+    checked = ingest(raw).join(raw.select("submission_id", "payload"), "submission_id")
+    ok = checked.where(F.col("status") == "ok").drop("payload", "status")
+    rejected = checked.where(F.col("status") == "rejected").select(
+        "submission_id", "template_id", "payload")
+    return {"submissions": write_table(ok, f"{out_dir}/submissions", partition_by=["template_id"]),
+            "quarantine": write_table(rejected, f"{out_dir}/quarantine")}

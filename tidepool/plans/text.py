@@ -348,3 +348,20 @@ def process_with_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidepool.operators.state import process_with_state as run_state
     df = lines(spark, tables_dir, "line_key", "line", where=F.col("line_key").isNotNull())
     return run_state(df, "line_key", ["log_offset"], feed_activity_step, FEED_ACTIVITY_SCHEMA)
+
+
+def publish_normalized(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
+    """Write the upper-cased lines and report records read and kept as run metrics.
+
+    Metrics are collected with ``observe`` while the write runs, so the
+    input is read once.
+    """
+    from pyspark.sql import Observation
+    from tidepool.sources.sinks import write_table
+    read_obs, kept_obs = Observation("lines_read"), Observation("lines_kept")
+    df = lines(spark, tables_dir, "line_key", "line").observe(
+        read_obs, F.count(F.lit(1)).alias("read"))
+    kept = normalize(df.where(F.col("line").isNotNull())).observe(
+        kept_obs, F.count(F.lit(1)).alias("kept"))
+    write_table(kept, out_dir)
+    return {"read": read_obs.get["read"], "kept": kept_obs.get["kept"]}

@@ -131,3 +131,54 @@ def merge_batch(spark: SparkSession, changes: DataFrame, target_dir: str,
     spark.createDataFrame([(version, upto)], "version bigint, applied_upto bigint") \
         .write.mode("append").parquet(f"{target_dir}/commits")
     return version
+
+
+def extend_history(spark: SparkSession, history_dir: str, changes: DataFrame,
+                   keys: Sequence[str], seq: str, columns: Sequence[str]) -> int:
+    """Extend a version history with a batch of later changes; returns the batch number.
+
+    The history has one row per version with ``valid_from`` and ``valid_to``
+    (null while current).  Closed versions are written once, into an
+    append-only folder per batch, and never rewritten; only the open
+    versions (one per live key) are rewritten per batch.  A batch must hold
+    changes later than every applied one; a delete closes the key's open
+    version and opens nothing.
+    """
+    from tidepool.operators.scan import last_before, offset_bucket
+    commits = _read_or_none(spark, f"{history_dir}/commits", "version bigint")
+    version = _latest_version(commits) + 1
+    cols = [*keys, *columns]
+    nxt = last_before(changes, keys, [-F.col(seq)], F.col(seq), "valid_to",
+                      -offset_bucket(F.col(seq)))
+    fresh = (nxt.where(~F.col("deleted"))
+                .select(*cols, F.col(seq).alias("valid_from"), "valid_to"))
+    first_new = changes.groupBy(*keys).agg(F.min(seq).alias("_closes_at"))
+    if version > 1:
+        open_rows = spark.read.parquet(f"{history_dir}/open/version={version - 1}")
+        closing = (open_rows.join(first_new, list(keys))
+                            .withColumn("valid_to", F.col("_closes_at")).drop("_closes_at"))
+        still_open = open_rows.join(first_new, list(keys), "left_anti")
+    else:
+        closing = None
+        still_open = None
+    closed = fresh.where(F.col("valid_to").isNotNull())
+    if closing is not None:
+        closed = closed.unionByName(closing.select(*closed.columns))
+    opened = fresh.where(F.col("valid_to").isNull())
+    if still_open is not None:
+        opened = opened.unionByName(still_open.select(*opened.columns))
+    closed.write.mode("overwrite").parquet(f"{history_dir}/closed/batch={version}")
+    opened.write.mode("overwrite").parquet(f"{history_dir}/open/version={version}")
+    spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite") \
+        .parquet(f"{history_dir}/commits/batch={version}")
+    return version
+
+
+def read_history(spark: SparkSession, history_dir: str) -> DataFrame | None:
+    """Closed versions of committed batches plus the latest open versions."""
+    version = _latest_version(_read_or_none(spark, f"{history_dir}/commits", "version bigint"))
+    if version == 0:
+        return None
+    closed = spark.read.parquet(f"{history_dir}/closed").where(F.col("batch") <= version).drop("batch")
+    opened = spark.read.parquet(f"{history_dir}/open/version={version}")
+    return closed.unionByName(opened.select(*closed.columns))

@@ -45,10 +45,16 @@ def read_log(spark: SparkSession, tables_dir: str, name: str,
 def distinct_records(df: DataFrame, id_cols: Sequence[str] = ("log_offset",)) -> DataFrame:
     """Drop redelivered copies, keeping one row per record id.
 
-    Copies are exact, so any surviving row is the record.  The shuffle is
-    hashed on the record id, which is near-unique, so it cannot skew.
+    Copies are exact, so grouping on every selected column (which include
+    the record id) equals grouping on the id.  Spark runs that as a hash
+    aggregate with map-side combining; keeping other columns through
+    ``first()`` would fall back to a sort-based aggregate for strings and
+    bytes.  The id is near-unique, so the shuffle cannot skew.
     """
-    return df.dropDuplicates(list(id_cols))
+    missing = [c for c in id_cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns {missing} are not selected")
+    return df.distinct()
 
 
 def read_records(spark: SparkSession, tables_dir: str, name: str,
