@@ -66,8 +66,9 @@ def test_json_export_round_trips(spark, sf0001):
         .select("log_offset", "v.*")
     original = retail.purchases(spark, sf0001)
     assert_same_frames(decoded, original)
-    sample = out.where(F.col("value_json").contains("null")).first()
-    assert sample is None or '":null' in sample.value_json
+    null_zip = original.where(F.col("zipCode").isNull()).select("log_offset")
+    texts = out.join(null_zip, "log_offset").collect()
+    assert texts and all('"zipCode":null' in r.value_json for r in texts)
     dates = out.select(F.get_json_object("key_json", "$.transactionDate").alias("d")) \
         .where(F.col("d").isNotNull()).first().d
     assert dates.endswith("+00:00") and "T" in dates
