@@ -128,3 +128,14 @@ def test_table_join_of_current_states(spark):
     cl = spark.createDataFrame([("Li", "Li"), ("Wu", "Wu")], "userKey string, name string")
     ad = spark.createDataFrame([("Li", "Berlin")], "userKey string, address string")
     assert [tuple(r) for r in joins.table_join(cl, ad, ["userKey"]).collect()] == [("Li", "Li", "Berlin")]
+
+
+def test_filter_not_changelog_is_the_complement(spark):
+    cl = spark.createDataFrame([("a", 1, False, "IT"), ("a", 2, False, "HR"), ("b", 3, False, None),
+                                ("c", 4, True, None)],
+                               "k string, seq bigint, deleted boolean, d string")
+    keep = tables.filter_changelog(cl, F.col("d") == "IT", ["d"])
+    drop = tables.filter_not_changelog(cl, F.col("d") == "IT", ["d"])
+    got = {r.seq: (r.deleted, s.deleted) for r, s in zip(keep.orderBy("seq").collect(),
+                                                         drop.orderBy("seq").collect())}
+    assert got == {1: (False, True), 2: (True, False), 3: (True, False), 4: (True, True)}

@@ -51,3 +51,13 @@ def merge(*streams: DataFrame) -> DataFrame:
     for s in streams[1:]:
         out = out.unionByName(s)
     return out
+
+
+def repartition_by_key(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Bring equal keys together (hash partitioning).
+
+    Joins, aggregates and windows on the same keys then need no further
+    shuffle.  Aggregations do this implicitly; call it before custom
+    per-partition logic.
+    """
+    return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)

@@ -132,3 +132,9 @@ def group_count_changes(changelog: DataFrame, keys: Sequence[str], seq: str,
     add = prev.select(F.col(seq), current.alias(alias),
                       F.lit(1).cast("bigint").alias("delta"))
     return retract.unionByName(add).where(F.col(alias).isNotNull())
+
+
+def filter_not_changelog(changelog: DataFrame, predicate: Column,
+                         columns: Sequence[str], deleted: str = "deleted") -> DataFrame:
+    """Complement of :func:`filter_changelog`: versions that *match* become deletes."""
+    return filter_changelog(changelog, ~F.coalesce(predicate, F.lit(False)), columns, deleted)

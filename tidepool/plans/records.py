@@ -171,3 +171,10 @@ def publish_distinct(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Write the raw log without redelivered copies."""
     from tidepool.sources.sinks import write_table
     return write_table(record_dedup(spark, tables_dir), out_dir)
+
+
+def publish_by_rule(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write text records into one folder per target partition."""
+    from tidepool.sources.sinks import write_table
+    df = read_records(spark, tables_dir, "text_lines")
+    return write_table(target_partitions(df), out_dir, partition_by=["target_partition"])
