@@ -17,46 +17,55 @@ from pyspark.sql.utils import AnalysisException
 
 
 class KeyedTable:
-    """An updatable Parquet table keyed by ``keys``, written per micro-batch."""
+    """An updatable table keyed by ``keys``, kept as a changelog of micro-batches.
+
+    Each micro-batch writes only the rows it changed, into a folder named by
+    its batch id, and then commits the id.  Reading takes, per key, the row
+    of the latest committed batch.  A replayed batch overwrites its own
+    folder, so restarts never lose or double results, and a batch costs the
+    size of its changes, not of the table.  ``combine(previous, batch)``,
+    when given, merges the stored rows of the touched keys with the batch
+    (for aggregates kept outside the state store, such as a running argmax).
+    """
 
     def __init__(self, path: str, keys: Sequence[str], combine=None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        # combine(previous_rows, batch_rows) -> rows for the touched keys;
-        # by default the batch row replaces the stored one.
         self.combine = combine
 
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
+    def _committed(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.schema("batch_id bigint").parquet(f"{self.path}/_commits")
         except AnalysisException:
             return None
 
-    def last_committed(self, spark: SparkSession, before: int | None = None) -> int | None:
-        commits = self._commits(spark)
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Latest committed row per key (only batches before ``before`` if given)."""
+        commits = self._committed(spark)
         if commits is None:
             return None
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
-        return commits.agg(F.max("batch_id")).first()[0]
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        version = self.last_committed(spark, before)
-        if version is None:
+        try:
+            changes = spark.read.parquet(f"{self.path}/changes")
+        except AnalysisException:
             return None
-        return spark.read.parquet(f"{self.path}/version={version}")
+        committed = changes.join(commits.withColumnRenamed("batch_id", "batch"), "batch",
+                                 "left_semi")
+        payload = [c for c in changes.columns if c not in self.keys and c != "batch"]
+        latest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in payload])).alias("_l")
+        return (committed.groupBy(*self.keys).agg(latest)
+                         .select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in payload]))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = self.read(spark, before=batch_id)
-        if previous is None:
-            merged = batch if self.combine is None else self.combine(None, batch)
-        else:
-            touched = previous.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
-            kept = previous.join(batch.select(*self.keys).distinct(), self.keys, "left_anti")
-            fresh = batch if self.combine is None else self.combine(touched, batch)
-            merged = kept.unionByName(fresh.select(*previous.columns))
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
+        rows = batch
+        if self.combine is not None:
+            previous = self.read(spark, before=batch_id)
+            touched = None if previous is None else previous.join(
+                batch.select(*self.keys).distinct(), self.keys, "left_semi")
+            rows = self.combine(touched, batch)
+        rows.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite") \
             .parquet(f"{self.path}/_commits/batch={batch_id}")
 
