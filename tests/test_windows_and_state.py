@@ -129,3 +129,22 @@ def test_sessions_match_a_plain_fold_across_buckets(spark):
     for bucket in (7, 45, 100_000):
         got = windows.sessions(df, "key", "ts", 60, bucket_seconds=bucket).collect()
         assert sorted(tuple(r) for r in got) == sorted(expected), bucket
+
+
+def test_shot_json_scoreboard_follows_decoded_shots(spark, sf0001):
+    from tidepool.plans import records, scores
+    shots = (records.json_ingest(spark, sf0001)
+             .where((F.col("status") == "ok") & F.col("key").isNotNull()).collect())
+    by_player = {}
+    for r in sorted(shots, key=lambda r: r.offset):
+        by_player.setdefault(r.key, []).append(r)
+    expected = []
+    for player, rs in by_player.items():
+        best = None
+        for count, r in enumerate(rs[:10], start=1):
+            score = r.score or 0
+            best = score if best is None else max(best, score)
+            if best > 8:
+                expected.append((player, r.partition, r.offset, count, best, score))
+    got = [tuple(r) for r in scores.shot_json_scoreboard(spark, sf0001).collect()]
+    assert sorted(got) == sorted(expected)

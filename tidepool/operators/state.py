@@ -26,7 +26,8 @@ StepFn = Callable[[Any, Any, pd.DataFrame], tuple[Any, pd.DataFrame]]
 
 
 def capped_scoreboard(shots: DataFrame, key: str, seq: str, score: Column,
-                      cap: int = 10, threshold: int = 8) -> DataFrame:
+                      cap: int = 10, threshold: int = 8,
+                      carry: Sequence[str] = ()) -> DataFrame:
     """Per-key count, best and last score after each of the first ``cap`` shots.
 
     State per key: the first shot sets count 1, best = last = score; each
@@ -34,7 +35,7 @@ def capped_scoreboard(shots: DataFrame, key: str, seq: str, score: Column,
     ``cap`` the key is finished and further shots change nothing.  A row is
     emitted after each shot while best > ``threshold`` and not finished.
     Copies (equal ``seq``) share a dense rank, so they are dropped after the
-    limit.
+    limit.  ``carry`` names extra columns passed through to the output.
     """
     by_key = Window.partitionBy(key).orderBy(F.col(seq))
     first = (shots.withColumn("_score", F.coalesce(score, F.lit(0)))
@@ -44,7 +45,7 @@ def capped_scoreboard(shots: DataFrame, key: str, seq: str, score: Column,
     running = Window.partitionBy(key).orderBy(F.col(seq)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (first.select(
-                F.col(key), F.col(seq),
+                F.col(key), F.col(seq), *[F.col(c) for c in carry],
                 F.row_number().over(by_key).cast("int").alias("count"),
                 F.max("_score").over(running).cast("int").alias("best_score"),
                 F.col("_score").cast("int").alias("last_score"))

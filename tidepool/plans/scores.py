@@ -42,11 +42,10 @@ def shot_json_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     shots = (decoded.where((F.col("status") == "ok") & F.col("key").isNotNull())
              .select(F.col("key").alias("playerName"), "partition", "offset",
                      F.col("score")))
-    board = capped_scoreboard(shots, "playerName", "offset", F.col("score"), CAP, THRESHOLD)
-    return (board.join(shots.select("playerName", "offset", "partition"),
-                       ["playerName", "offset"])
-                 .select("playerName", "partition", "offset", "count", "best_score",
-                         "last_score"))
+    board = capped_scoreboard(shots, "playerName", "offset", F.col("score"), CAP, THRESHOLD,
+                              carry=["partition"])
+    return board.select("playerName", "partition", "offset", "count", "best_score",
+                        "last_score")
 
 
 # Reference SQL (DuckDB) stating what the scoreboard returns.
