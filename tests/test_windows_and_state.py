@@ -148,3 +148,23 @@ def test_shot_json_scoreboard_follows_decoded_shots(spark, sf0001):
                 expected.append((player, r.partition, r.offset, count, best, score))
     got = [tuple(r) for r in scores.shot_json_scoreboard(spark, sf0001).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_sliding_windows_match_brute_force_across_buckets(spark):
+    import random
+    rng = random.Random(11)
+    rows = [(rng.choice(["hot"] * 4 + ["a"]), rng.randint(0, 400_000)) for _ in range(250)]
+    df = spark.createDataFrame([(k, T0 + timedelta(milliseconds=ms)) for k, ms in rows],
+                               "key string, ts timestamp")
+    expected = set()
+    for key in {k for k, _ in rows}:
+        times = [ms for k, ms in rows if k == key]
+        for e in set(times) | {t + 60_001 for t in times}:
+            n = sum(1 for t in times if e - 60_000 <= t <= e)
+            if n:
+                expected.add((key, e, n))
+    for bucket in (60_000, 90_000, 10_000_000):
+        got = windows.sliding_counts(df, "key", "ts", 60_000, bucket).collect()
+        as_ms = {(r.key, round((r.window_end - at(0)).total_seconds() * 1000), r["count"])
+                 for r in got}
+        assert len(got) == len(expected) and as_ms == expected, bucket

@@ -38,29 +38,41 @@ def sliding_counts(df: DataFrame, key: str, time: str, size_ms: int = 60_000,
 
     Candidate window ends are every record time t (ms) and every
     t + size + 1 ms; an end e covers ``[e − size, e]``, both inclusive.
-    Records are weighted per (key, ms), then each end sums the weights in
-    range.  The range sum runs per (key, time bucket of width ``bucket_ms``
-    ≥ size): records are copied into the next bucket when their reach
-    crosses it, so each task holds one bucket of one key.
+    Records are weighted per (key, ms) with partial aggregation, then each
+    end sums the weights in range.  The range sum runs per (key, time
+    bucket of width ``bucket_ms`` ≥ size): records are copied into the next
+    bucket when their reach crosses it, so each task holds one bucket of
+    one key.  Marks and weights meet in one shuffle by (key, bucket).
     """
     if bucket_ms < size_ms:
         raise ValueError("bucket_ms must be at least size_ms")
     ms = F.unix_millis(F.col(time))
     weights = (df.select(F.col(key), ms.alias("t")).groupBy(key, "t")
                  .agg(F.count(F.lit(1)).alias("w")))
-    ends = (weights.select(key, F.col("t").alias("e"))
-            .unionByName(weights.select(key, (F.col("t") + size_ms + 1).alias("e")))
-            .dropDuplicates([key, "e"]))
-    data = weights.select(
-        key, F.col("t").alias("p"), "w", F.lit(False).alias("is_end"),
-        F.explode(F.array_distinct(F.array(
-            F.floor(F.col("t") / bucket_ms),
-            F.floor((F.col("t") + size_ms) / bucket_ms)))).alias("b"))
-    marks = ends.select(key, F.col("e").alias("p"), F.lit(0).cast("bigint").alias("w"),
-                        F.lit(True).alias("is_end"), F.floor(F.col("e") / bucket_ms).alias("b"))
+    def bucket_of(c: Column) -> Column:
+        return F.floor(c / F.lit(bucket_ms))
+
+    # array_distinct drops the second copy of a weight whose reach stays
+    # inside its own bucket.
+    points = weights.select(key, F.explode(F.array_distinct(F.array(
+        # the record's own weight, in its bucket and (if it reaches) the next
+        F.struct(F.col("t").alias("p"), F.col("w"), F.lit(False).alias("is_end"),
+                 bucket_of(F.col("t")).alias("b")),
+        F.struct(F.col("t").alias("p"), F.col("w"), F.lit(False).alias("is_end"),
+                 bucket_of(F.col("t") + size_ms).alias("b")),
+        # candidate window ends at t and t + size + 1
+        F.struct(F.col("t").alias("p"), F.lit(0).cast("bigint").alias("w"),
+                 F.lit(True).alias("is_end"), bucket_of(F.col("t")).alias("b")),
+        F.struct((F.col("t") + size_ms + 1).alias("p"), F.lit(0).cast("bigint").alias("w"),
+                 F.lit(True).alias("is_end"), bucket_of(F.col("t") + size_ms + 1).alias("b")),
+    ))).alias("x")).select(key, "x.*")
+    per_point = (points.repartition(key, "b")
+                       .groupBy(key, "b", "p")
+                       .agg(F.sum("w").alias("w"), F.max("is_end").alias("is_end")))
     frame = Window.partitionBy(key, "b").orderBy("p").rangeBetween(-size_ms, 0)
-    summed = data.unionByName(marks).withColumn("count", F.sum("w").over(frame))
-    return (summed.where(F.col("is_end") & (F.col("count") > 0))
+    summed = per_point.withColumn("count", F.sum("w").over(frame))
+    return (summed.where(F.col("is_end") & (F.col("count") > 0)
+                         & (bucket_of(F.col("p")) == F.col("b")))
                   .select(key,
                           F.timestamp_millis(F.col("p") - size_ms).alias("window_start"),
                           F.timestamp_millis(F.col("p")).alias("window_end"),
