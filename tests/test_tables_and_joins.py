@@ -139,3 +139,23 @@ def test_filter_not_changelog_is_the_complement(spark):
     got = {r.seq: (r.deleted, s.deleted) for r, s in zip(keep.orderBy("seq").collect(),
                                                          drop.orderBy("seq").collect())}
     assert got == {1: (False, True), 2: (True, False), 3: (True, False), 4: (True, True)}
+
+
+def test_join_changelog_worked_case(spark):
+    schema = "log_offset bigint, log_time timestamp, userKey string, value string"
+    n = spark.createDataFrame([(1, at(0), "Li", "Li"), (2, at(30), "Li", None)], schema)
+    a = spark.createDataFrame([(10, at(10), "Li", "Beijing"), (11, at(20), "Li", "Berlin")], schema)
+    flag = lambda df: df.withColumn("deleted", F.col("value").isNull())
+    got = users.join_changes(flag(n), flag(a)).orderBy("log_time").collect()
+    assert [(r.deleted, r.value) for r in got] == [
+        (True, None), (False, "Li come from Beijing"), (False, "Li come from Berlin"), (True, None)]
+
+
+def test_join_changelog_ends_at_the_snapshot_join(spark, sf001):
+    changes = users.name_address_join_changes(spark, sf001)
+    last = {}
+    for r in changes.orderBy("log_time", F.col("side"), "log_offset").collect():
+        last[r.userKey] = r
+    live = {k: r.value for k, r in last.items() if not r.deleted}
+    current = {r.userKey: r.value for r in users.table_table_join(spark, sf001).collect()}
+    assert live == current

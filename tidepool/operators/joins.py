@@ -97,3 +97,35 @@ def as_of_join(events: DataFrame, table_changes: DataFrame, key: str, time: str,
 def table_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two snapshots on their keys."""
     return left.join(right, on=list(keys), how="inner")
+
+
+def table_join_changes(left: DataFrame, right: DataFrame, key: str, time: str, seq: str,
+                       value: str, deleted: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Changelog of the inner join of two changelog tables.
+
+    Changes of both sides are merged in time order (left first on equal
+    times).  After each change the key's row is live when both sides hold
+    a live value, giving ``left_value`` and ``right_value``; otherwise the
+    change is a delete.  Each side's state is the change with the largest
+    ``seq`` seen so far, so a late change never overrides a newer one and
+    the last row per key equals the join of the two snapshots.
+    """
+    def tagged(df: DataFrame, side: int) -> DataFrame:
+        state = F.struct(F.col(seq).alias("s"), F.col(deleted).alias("d"),
+                         F.col(value).alias("v"))
+        empty = F.lit(None).cast(df.select(state.alias("x")).schema["x"].dataType)
+        return df.select(F.col(key), F.col(time), F.col(seq), F.lit(side).alias("_side"),
+                         (state if side == 0 else empty).alias("_l"),
+                         (state if side == 1 else empty).alias("_r"))
+    both = tagged(left, 0).unionByName(tagged(right, 1))
+    order = [F.col(time), F.col("_side"), F.col(seq)]
+    bucket = time_bucket(F.col(time), bucket_seconds)
+    with_left = keyed_scan(both, [key], order, F.col("_l"), "max", bucket, "_ls")
+    with_both = keyed_scan(with_left, [key], order, F.col("_r"), "max", bucket, "_rs")
+    live = (F.col("_ls").isNotNull() & F.col("_rs").isNotNull()
+            & ~F.col("_ls.d") & ~F.col("_rs.d"))
+    return with_both.select(
+        key, time, F.when(F.col("_side") == 0, "left").otherwise("right").alias("side"),
+        seq, (~F.coalesce(live, F.lit(False))).alias("deleted"),
+        F.when(live, F.col("_ls.v")).alias("left_value"),
+        F.when(live, F.col("_rs.v")).alias("right_value"))

@@ -213,3 +213,22 @@ a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY userKey
 SELECT n.userKey, n.value || ' come from ' || a.value AS value
 FROM n JOIN a ON n.userKey = a.userKey
 """
+
+
+def join_changes(names: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Changelog of the name-address table join: upserts and deletes per change."""
+    changes = joins.table_join_changes(names, addresses, "userKey", "log_time", "log_offset",
+                                       "value", "deleted")
+    value = F.concat(F.col("left_value"), F.lit(" come from "), F.col("right_value"))
+    return changes.select("userKey", "log_time", "side", "log_offset", "deleted",
+                          value.alias("value"))
+
+
+def name_address_join_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of the joined name-address table, deletes included.
+
+    A change on either side updates the joined row; a delete on either side,
+    or a side not yet present, makes the change a delete.  The last change
+    per user equals ``table_table_join``.
+    """
+    return join_changes(updates(spark, tables_dir, NAMES), updates(spark, tables_dir, ADDRESSES))
