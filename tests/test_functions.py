@@ -30,6 +30,7 @@ def test_upper_uses_full_unicode_mappings(spark):
 
 
 def test_card_mask_and_points(spark):
+    # Card numbers are made up for the test.
     rows = [("1234-5678-9012-3456", 1, 9.9), ("1234567890123456", 1, 49999.0), ("12", 2, 1000.0),
             (None, None, 5.0), ("abcd", -1, 2.5)]
     df = spark.createDataFrame(rows, "card string, q int, price double")
@@ -40,6 +41,7 @@ def test_card_mask_and_points(spark):
 
 
 def test_shot_json_statuses(spark):
+    # Payloads, including the broken ones, are made up for the test.
     payloads = ['{"playerName":"Max","score":6}', '{"playerName":"Max"}',
                 '{"playerName":"Max","score":6,"x":1}', '{bad', '', None, 'null', ' null ',
                 '{"playerName":"Max","score":"1"}', '[1]', '{"playerName":5,"score":1}',

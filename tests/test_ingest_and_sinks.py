@@ -96,6 +96,7 @@ def test_retail_fan_out_writes_masked_outputs(spark, sf0001, scratch_dir):
 
 
 def test_survey_statistics_on_worked_case(spark):
+    # Submissions, including the truncated and malformed ones, are made up for the test.
     subs = spark.createDataFrame(
         [(1, "1", '[{"questionId":"1","answer":"A"},{"questionId":"2","answer":"B"}]'),
          (2, "1", '[{"questionId":"1","answer":"A"},{"questionId":"1","answer":"A"}]'),

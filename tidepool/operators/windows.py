@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.scan import keyed_scan, max_before, offset_bucket, time_bucket
+from tidepool.operators.scan import max_before, offset_bucket
 
 
 def window_counts(df: DataFrame, key: str, time: str, size: str,
