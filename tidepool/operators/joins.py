@@ -61,7 +61,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str,
 
 def as_of_join(events: DataFrame, table_changes: DataFrame, key: str, time: str,
                seq: str, value: str, deleted: str, out: str,
-               bucket_seconds: int = 3600) -> DataFrame:
+               bucket_seconds: int = 60) -> DataFrame:
     """Add ``out`` to each event: the table's ``value`` for its key as of its time.
 
     The table state as of time t is the change of the key with the latest
@@ -69,6 +69,8 @@ def as_of_join(events: DataFrame, table_changes: DataFrame, key: str, time: str,
     (or no change at all) gives null.  Later changes never alter earlier
     events.  ``events`` and ``table_changes`` both carry ``key``, ``time``
     and ``seq``; the table also carries ``value`` and ``deleted``.
+    ``bucket_seconds`` bounds one task's share of a key: a key holding a
+    third of a large log still spreads over one task per minute.
     """
     side_table, side_event = 0, 1
     tagged_table = table_changes.select(
@@ -100,7 +102,7 @@ def table_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def table_join_changes(left: DataFrame, right: DataFrame, key: str, time: str, seq: str,
-                       value: str, deleted: str, bucket_seconds: int = 3600) -> DataFrame:
+                       value: str, deleted: str, bucket_seconds: int = 60) -> DataFrame:
     """Changelog of the inner join of two changelog tables.
 
     Changes of both sides are merged in time order (left first on equal

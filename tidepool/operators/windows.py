@@ -80,7 +80,7 @@ def sliding_counts(df: DataFrame, key: str, time: str, size_ms: int = 60_000,
 
 
 def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 60,
-             bucket_seconds: int = 86_400) -> DataFrame:
+             bucket_seconds: int = 600) -> DataFrame:
     """Sessions per key: records at most ``gap`` apart (inclusive) share one.
 
     Reports ``session_start`` (first time), ``session_end`` (last time) and
@@ -88,7 +88,8 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 60,
     a record more than ``gap`` after its predecessor starts a session; a
     small per-bucket summary (first and last time, last local start)
     carries the previous time and the open session across buckets, so a
-    hot key's history is split over many tasks.
+    hot key's history is split over many tasks (one per ``bucket_seconds``;
+    sessions may span any number of buckets).
     """
     gap = gap_seconds * 1_000_000
     points = df.select(F.col(key), F.unix_micros(F.col(time)).alias("t"))
