@@ -246,7 +246,8 @@ JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
 
 def as_json_records(df: DataFrame) -> DataFrame:
     """Purchases as JSON key and value texts; nulls written, times in ISO-8601."""
-    options = {"ignoreNullFields": "false", "timestampFormat": JSON_TIME_FORMAT}
+    options = {"ignoreNullFields": "false", "timestampFormat": JSON_TIME_FORMAT,
+               "timeZone": "UTC"}
     key = F.to_json(F.struct(F.col("customerId"),
                              F.col("purchaseDate").alias("transactionDate")), options)
     value = F.to_json(F.struct(*[F.col(c) for c in TRANSACTION_FIELDS]), options)
