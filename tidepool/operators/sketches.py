@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,16 +56,18 @@ def frequent_items(items: DataFrame, column: str, support: float,
     merged = summaries.groupBy("item").agg(F.sum("weight").alias("weight"))
     # Keeping the k largest merged counters is the Misra-Gries merge; every
     # item above error·N still has a positive counter among them.
-    candidates = merged.orderBy(F.desc("weight"), F.asc("item")).limit(k).select("item")
-    total = items.select(F.count(F.lit(1)).alias("total"))
-    exact = (items.join(F.broadcast(candidates), items[column] == candidates["item"],
-                        "left_semi")
-                  .groupBy(column).agg(F.count(F.lit(1)).alias("count")))
+    candidates = (merged.orderBy(F.desc("weight"), F.asc("item")).limit(k)
+                        .select("item", F.lit(True).alias("_candidate")))
+    # One pass counts every candidate exactly and, in the null group, all
+    # other tokens, so the total needs no extra read.
+    marked = items.join(F.broadcast(candidates), items[column] == candidates["item"], "left")
+    counts = (marked.groupBy(F.when(F.col("_candidate"), items[column]).alias("item"))
+                    .agg(F.count(F.lit(1)).alias("count")))
+    with_total = counts.withColumn("total", F.sum("count").over(Window.partitionBy()))
     cut = (support + error) / 2.0
-    n = total.scalar()
-    return (exact.withColumn("total", n)
-                 .where(F.col("count") >= F.lit(cut) * F.col("total"))
-                 .select(F.col(column).alias("item"), "count", "total"))
+    return (with_total.where(F.col("item").isNotNull()
+                             & (F.col("count") >= F.lit(cut) * F.col("total")))
+                      .select("item", "count", "total"))
 
 
 def distinct_sketch(value: Column, lg_k: int = 12) -> Column:
