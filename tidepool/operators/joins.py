@@ -61,7 +61,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str,
 
 def as_of_join(events: DataFrame, table_changes: DataFrame, key: str, time: str,
                seq: str, value: str, deleted: str, out: str,
-               bucket_seconds: int = 60) -> DataFrame:
+               bucket_seconds: int = 60, drop_copies: bool = False) -> DataFrame:
     """Add ``out`` to each event: the table's ``value`` for its key as of its time.
 
     The table state as of time t is the change of the key with the latest
@@ -70,7 +70,9 @@ def as_of_join(events: DataFrame, table_changes: DataFrame, key: str, time: str,
     events.  ``events`` and ``table_changes`` both carry ``key``, ``time``
     and ``seq``; the table also carries ``value`` and ``deleted``.
     ``bucket_seconds`` bounds one task's share of a key: a key holding a
-    third of a large log still spreads over one task per minute.
+    third of a large log still spreads over one task per minute.  With
+    ``drop_copies`` exact redelivered copies on either side are dropped
+    inside the scan's shuffle.
     """
     side_table, side_event = 0, 1
     tagged_table = table_changes.select(
@@ -89,7 +91,7 @@ def as_of_join(events: DataFrame, table_changes: DataFrame, key: str, time: str,
     both = tagged_table.unionByName(tagged_events)
     scanned = keyed_scan(both, [key], [F.col(time), F.col("_side"), F.col(seq)],
                          F.col("_state"), "last", time_bucket(F.col(time), bucket_seconds),
-                         "_asof")
+                         "_asof", distinct_on=["_side", seq] if drop_copies else None)
     result = scanned.where(F.col("_side") == side_event).select(
         key, time, seq, *[F.col(f"_event.{c}").alias(c) for c in event_cols],
         F.col("_asof.v").alias(out))

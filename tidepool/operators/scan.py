@@ -75,7 +75,12 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     staged = df.withColumn(_B, bucket).withColumn(_V, value)
     staged = staged.repartition(*parts)
     if distinct_on:
-        staged = staged.dropDuplicates(parts + list(distinct_on))
+        # Copies are exact, so grouping on every column equals grouping on
+        # the record id; it stays a hash aggregate and needs no new shuffle.
+        missing = [c for c in distinct_on if c not in staged.columns]
+        if missing:
+            raise ValueError(f"record id columns {missing} are missing")
+        staged = staged.distinct()
 
     end = Window.currentRow if inclusive else -1
     frame = (Window.partitionBy(*parts).orderBy(*order_cols)

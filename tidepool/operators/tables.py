@@ -75,15 +75,17 @@ def as_of(changelog: DataFrame, keys: Sequence[str], time: str, seq: str,
 
 
 def with_previous(changelog: DataFrame, keys: Sequence[str], seq: str,
-                  value: Column, out: str, span: int = OFFSET_BUCKET) -> DataFrame:
+                  value: Column, out: str, span: int = OFFSET_BUCKET,
+                  distinct_on: Sequence[str] | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the key's previous change (skew-safe scan).
 
     ``value`` is wrapped in a struct so a null value still counts as the
-    previous change.
+    previous change.  ``distinct_on`` drops redelivered copies inside the
+    scan's shuffle.
     """
     wrapped = F.struct(value.alias("v"))
     scanned = last_before(changelog, keys, [seq], wrapped, "_prev",
-                          offset_bucket(F.col(seq), span))
+                          offset_bucket(F.col(seq), span), distinct_on=distinct_on)
     return scanned.withColumn(out, F.col("_prev.v")).drop("_prev")
 
 

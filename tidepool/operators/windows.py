@@ -123,19 +123,20 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 60,
 
 def flag_late(df: DataFrame, partition: str, seq: str, time: str,
               size: str = "1 minute", grace_seconds: int = 0,
-              span: int = 1 << 20) -> DataFrame:
+              span: int = 1 << 20, distinct_on: list[str] | None = None) -> DataFrame:
     """Add ``window_start`` and ``late`` per record.
 
     A record is late when its window end plus grace is at or before the
     largest time among earlier records (smaller ``seq``) of the same
     partition: the partition's stream time had already closed the window.
     The running maximum is a bucketed scan, so a partition's history is
-    spread over many tasks.
+    spread over many tasks.  ``distinct_on`` drops redelivered copies
+    inside the scan's shuffle.
     """
     win = F.window(F.col(time), size)
     staged = df.withColumn("window_start", win.start).withColumn("_window_end", win.end)
     scanned = max_before(staged, [partition], [seq], F.col(time), "_stream_time",
-                         offset_bucket(F.col(seq), span))
+                         offset_bucket(F.col(seq), span), distinct_on=distinct_on)
     deadline = F.col("_window_end") + F.make_dt_interval(secs=F.lit(grace_seconds))
     late = F.coalesce(deadline <= F.col("_stream_time"), F.lit(False))
     return scanned.withColumn("late", late).drop("_window_end", "_stream_time")

@@ -80,7 +80,8 @@ def employee_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.select("empNo", *FIELDS)
 
 
-def history(cl: DataFrame, span: int = scan.OFFSET_BUCKET) -> DataFrame:
+def history(cl: DataFrame, span: int = scan.OFFSET_BUCKET,
+            distinct_on: list[str] | None = None) -> DataFrame:
     """Version history: each version with the offsets it was current between.
 
     ``valid_to`` is the offset of the key's next change, found with a
@@ -88,7 +89,8 @@ def history(cl: DataFrame, span: int = scan.OFFSET_BUCKET) -> DataFrame:
     """
     nxt = scan.last_before(cl, ["empNo"], [-F.col("log_offset")],
                            F.col("log_offset"), "valid_to",
-                           -scan.offset_bucket(F.col("log_offset"), span))
+                           -scan.offset_bucket(F.col("log_offset"), span),
+                           distinct_on=distinct_on)
     return (nxt.where(~F.col("deleted"))
                .select("empNo", *FIELDS, F.col("log_offset").alias("valid_from"),
                        "valid_to", F.col("valid_to").isNull().alias("current")))
@@ -96,7 +98,7 @@ def history(cl: DataFrame, span: int = scan.OFFSET_BUCKET) -> DataFrame:
 
 def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee version history with validity offsets."""
-    return history(changelog(spark, tables_dir))
+    return history(changelog(spark, tables_dir, distinct=False), distinct_on=["log_offset"])
 
 
 def department_counts(cl: DataFrame) -> DataFrame:

@@ -157,16 +157,23 @@ def occurrences(df: DataFrame) -> DataFrame:
 
 
 def running_counts(df: DataFrame, span: int = scan.OFFSET_BUCKET) -> DataFrame:
-    """For each occurrence, how often its word was seen so far in log order."""
+    """For each occurrence, how often its word was seen so far in log order.
+
+    Copies of a line give identical occurrences, which the scan drops in
+    its own shuffle, so ``df`` may still hold redelivered copies.
+    """
     occ = occurrences(df)
     counted = scan.running_count(occ, ["word"], ["log_offset", "position"], "n",
-                                 scan.offset_bucket(F.col("log_offset"), span))
+                                 scan.offset_bucket(F.col("log_offset"), span),
+                                 distinct_on=["log_offset", "position"])
     return counted.select("log_offset", F.col("position").cast("int"), "word", "n")
 
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-word occurrence numbers in arrival order."""
-    return running_counts(lines(spark, tables_dir, "line", where=F.col("line").isNotNull()))
+    from tidepool.sources.logs import read_log
+    return running_counts(read_log(spark, tables_dir, TABLE, ["log_offset", "line"],
+                                   where=F.col("line").isNotNull()))
 
 
 def windowed_counts(df: DataFrame, size: str = "10 seconds") -> DataFrame:

@@ -39,15 +39,17 @@ def stream_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.select("userKey", "value", "log_offset")
 
 
-def changes_with_old_value(cl: DataFrame) -> DataFrame:
+def changes_with_old_value(cl: DataFrame, distinct_on: list[str] | None = None) -> DataFrame:
     """Every change with the value it replaced (null after none or a delete)."""
-    prev = tables.with_previous(cl, ["userKey"], "log_offset", F.col("value"), "old_value")
+    prev = tables.with_previous(cl, ["userKey"], "log_offset", F.col("value"), "old_value",
+                                distinct_on=distinct_on)
     return prev.select("userKey", "log_offset", "value", "old_value", "deleted")
 
 
 def table_to_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of the address table, deletes included."""
-    return changes_with_old_value(updates(spark, tables_dir, ADDRESSES))
+    return changes_with_old_value(updates(spark, tables_dir, ADDRESSES, distinct=False),
+                                  distinct_on=["log_offset"])
 
 
 def changelog_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,11 +101,12 @@ def interval_join_left(spark: SparkSession, tables_dir: str) -> DataFrame:
                         live_events(spark, tables_dir, ADDRESSES), how="left")
 
 
-def enrich_names(names: DataFrame, addresses: DataFrame, keep_missing: bool) -> DataFrame:
+def enrich_names(names: DataFrame, addresses: DataFrame, keep_missing: bool,
+                 drop_copies: bool = False) -> DataFrame:
     """Each name event with the user's address as of the event's time."""
     events = names.select("userKey", "log_time", "log_offset", F.col("value").alias("name"))
     joined = joins.as_of_join(events, addresses, "userKey", "log_time", "log_offset",
-                              "value", "deleted", "address")
+                              "value", "deleted", "address", drop_copies=drop_copies)
     if keep_missing:
         joined = joined.withColumn("address", F.coalesce("address", F.lit(MISSING_ADDRESS)))
     else:
@@ -112,16 +115,24 @@ def enrich_names(names: DataFrame, addresses: DataFrame, keep_missing: bool) ->
     return joined.select("userKey", "log_offset", value.alias("value"))
 
 
+def raw_live_events(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Records with a key and a value, copies still present."""
+    return read_log(spark, tables_dir, name, ["log_offset", "log_time", "userKey", "value"],
+                    where=F.col("userKey").isNotNull() & F.col("value").isNotNull())
+
+
 def stream_table_join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name events enriched with the address as of each event."""
-    return enrich_names(live_events(spark, tables_dir, NAMES),
-                        updates(spark, tables_dir, ADDRESSES), keep_missing=False)
+    return enrich_names(raw_live_events(spark, tables_dir, NAMES),
+                        updates(spark, tables_dir, ADDRESSES, distinct=False),
+                        keep_missing=False, drop_copies=True)
 
 
 def stream_table_join_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every name event with the address as of the event, or N/A."""
-    return enrich_names(live_events(spark, tables_dir, NAMES),
-                        updates(spark, tables_dir, ADDRESSES), keep_missing=True)
+    return enrich_names(raw_live_events(spark, tables_dir, NAMES),
+                        updates(spark, tables_dir, ADDRESSES, distinct=False),
+                        keep_missing=True, drop_copies=True)
 
 
 def table_table_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,13 +84,23 @@ def suppress_until_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_flags(df: DataFrame) -> DataFrame:
-    """Each view with its window start and whether it arrived after the window closed."""
-    return windows.flag_late(df, "log_partition", "log_offset", "log_time", "1 minute")
+    """Each view with its window start and whether it arrived after the window closed.
+
+    Redelivered copies in ``df`` are dropped inside the scan's shuffle.
+    """
+    return windows.flag_late(df, "log_partition", "log_offset", "log_time", "1 minute",
+                             distinct_on=["log_offset"])
+
+
+def raw_views(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Page views with the chosen columns, copies still present."""
+    from tidepool.sources.logs import read_log
+    return read_log(spark, tables_dir, TABLE, ["log_offset", *columns])
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views flagged late against their partition's stream time."""
-    df = views(spark, tables_dir, "log_partition", "log_time")
+    df = raw_views(spark, tables_dir, "log_partition", "log_time")
     return late_flags(df).select("log_offset", "log_partition", "log_time",
                                  "window_start", "late")
 
@@ -103,7 +113,7 @@ def on_time_counts(flagged: DataFrame) -> DataFrame:
 
 def windowed_counts_drop_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URL minute counts dropping records that arrived after their window closed."""
-    df = views(spark, tables_dir, "log_partition", "log_time", "url")
+    df = raw_views(spark, tables_dir, "log_partition", "log_time", "url")
     return on_time_counts(late_flags(df))
 
 
