@@ -80,7 +80,7 @@ def sliding_counts(df: DataFrame, key: str, time: str, size_ms: int = 60_000,
 
 
 def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 60,
-             bucket_seconds: int = 600) -> DataFrame:
+             bucket_seconds: int = 600, record_id: str | None = None) -> DataFrame:
     """Sessions per key: records at most ``gap`` apart (inclusive) share one.
 
     Reports ``session_start`` (first time), ``session_end`` (last time) and
@@ -89,12 +89,16 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 60,
     small per-bucket summary (first and last time, last local start)
     carries the previous time and the open session across buckets, so a
     hot key's history is split over many tasks (one per ``bucket_seconds``;
-    sessions may span any number of buckets).
+    sessions may span any number of buckets).  With ``record_id``, exact
+    redelivered copies are dropped inside the bucket shuffle.
     """
     gap = gap_seconds * 1_000_000
-    points = df.select(F.col(key), F.unix_micros(F.col(time)).alias("t"))
+    ids = [F.col(record_id)] if record_id else []
+    points = df.select(F.col(key), F.unix_micros(F.col(time)).alias("t"), *ids)
     staged = (points.withColumn("b", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
                     .repartition(key, "b"))
+    if record_id:
+        staged = staged.distinct()
     in_bucket = Window.partitionBy(key, "b").orderBy("t")
     prev = F.lag("t").over(in_bucket)
     local = (staged.withColumn("_start", F.when(prev.isNotNull() & (F.col("t") - prev > gap),

@@ -64,10 +64,11 @@ def sliding_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per address in sessions closed by a minute of silence."""
-    df = views(spark, tables_dir, "log_time", "remoteAddr",
-               where=F.col("remoteAddr").isNotNull())
+    from tidepool.sources.logs import read_log
+    df = read_log(spark, tables_dir, TABLE, ["log_offset", "log_time", "remoteAddr"],
+                  where=F.col("remoteAddr").isNotNull())
     ms = df.withColumn("log_time", F.date_trunc("millisecond", F.col("log_time")))
-    return windows.sessions(ms, "remoteAddr", "log_time", 60)
+    return windows.sessions(ms, "remoteAddr", "log_time", 60, record_id="log_offset")
 
 
 def closed_url_minutes(df: DataFrame) -> DataFrame:
