@@ -166,3 +166,15 @@ def test_history_extends_without_rewriting_closed_versions(spark, sf0001, scratc
     expected = employees.history(cl).drop("current")
     assert_same_frames(got, expected)
     assert spark.read.parquet(f"{scratch_dir}/closed/batch=1").count() == first_closed
+
+
+def test_topic_reader_needs_the_connector(spark):
+    from tidepool.sources import kafka
+    import pytest
+    try:
+        kafka.read_topics(spark, "localhost:1", ["transactions"],
+                          starting={"transactions": {0: 900, 1: -2}})
+    except Exception as err:
+        assert "kafka" in str(err).lower()
+    else:
+        pytest.skip("a Kafka connector is installed")
