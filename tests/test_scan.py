@@ -53,3 +53,24 @@ def test_running_count_drops_copies_in_the_same_shuffle(spark):
                              distinct_on=["log_offset"])
     assert sorted((r.word, r.log_offset, r.n) for r in got.collect()) == [
         ("w", 1, 1), ("w", 2, 2), ("w", 5, 3), ("w", 9, 4), ("x", 3, 1)]
+
+
+def test_hot_key_spreads_over_tasks(spark):
+    # Nine in ten rows share one key; the scan's busiest task must hold far
+    # less than that key's share.
+    rows = spark.range(0, 20_000).select(
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("k"), (F.col("id") % 7).cast("string")))
+         .otherwise(F.lit("hot")).alias("k"),
+        F.col("id").alias("seq"), F.lit(1).alias("v"))
+    out = scan.running_sum(rows, ["k"], ["seq"], F.col("v"), "total",
+                           scan.offset_bucket(F.col("seq"), 500))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep small shuffles split as a large job would be
+    try:
+        per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert max(r["count"] for r in per_task) < 0.5 * 20_000
+    hot = out.where("k = 'hot'").agg(F.max("total")).first()[0]
+    assert hot == 18_000

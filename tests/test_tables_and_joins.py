@@ -159,3 +159,33 @@ def test_join_changelog_ends_at_the_snapshot_join(spark, sf001):
     live = {k: r.value for k, r in last.items() if not r.deleted}
     current = {r.userKey: r.value for r in users.table_table_join(spark, sf001).collect()}
     assert live == current
+
+
+def test_joins_match_brute_force_on_random_rows(spark):
+    import random
+    rng = random.Random(5)
+    keys = ["hot"] * 6 + ["a", "b"]
+    names = [(i, rng.choice(keys), rng.randint(0, 1200) / 4, f"n{i}") for i in range(120)]
+    addrs = [(1000 + i, rng.choice(keys), rng.randint(0, 1200) / 4,
+              None if rng.random() < 0.2 else f"a{i}") for i in range(120)]
+    schema = "log_offset bigint, userKey string, log_time timestamp, value string"
+    n = spark.createDataFrame([(o, k, at(t), v) for o, k, t, v in names], schema)
+    a = spark.createDataFrame([(o, k, at(t), v) for o, k, t, v in addrs], schema)
+
+    pairs = sorted((no, ao) for no, nk, nt, _ in names for ao, ak, at_, av in addrs
+                   if nk == ak and av is not None and abs(nt - at_) <= 60)
+    live = a.where(F.col("value").isNotNull())
+    got = sorted((r.left_offset, r.right_offset) for r in users.pair_changes(n, live).collect())
+    assert got == pairs
+
+    expected = {}
+    for no, nk, nt, nv in names:
+        seen = [(at_, ao, av) for ao, ak, at_, av in addrs if ak == nk and at_ <= nt]
+        expected[no] = max(seen)[2] if seen else None
+    table = a.withColumn("deleted", F.col("value").isNull())
+    events = n.select("userKey", "log_time", "log_offset")
+    for bucket in (1, 60, 100_000):
+        got = {r.log_offset: r.addr for r in joins.as_of_join(
+            events, table, "userKey", "log_time", "log_offset", "value", "deleted", "addr",
+            bucket_seconds=bucket).collect()}
+        assert got == expected, bucket
