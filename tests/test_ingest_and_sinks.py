@@ -178,3 +178,15 @@ def test_topic_reader_needs_the_connector(spark):
         assert "kafka" in str(err).lower()
     else:
         pytest.skip("a Kafka connector is installed")
+
+
+def test_merge_resumes_after_the_last_applied_offset(spark, sf0001, scratch_dir):
+    cl = employees.changelog(spark, sf0001, distinct=False)
+    ingest.merge_batch(spark, cl.where(F.col("log_offset") < 100), scratch_dir, ["empNo"],
+                       "log_offset", employees.FIELDS)
+    assert ingest.merge_since(spark, cl, scratch_dir, ["empNo"], "log_offset",
+                              employees.FIELDS) is not None
+    assert ingest.merge_since(spark, cl, scratch_dir, ["empNo"], "log_offset",
+                              employees.FIELDS) is None
+    live = ingest.merged_table(spark, scratch_dir).where(~F.col("deleted")).drop("deleted")
+    assert_same_frames(live, employees.current(cl).select(*live.columns))

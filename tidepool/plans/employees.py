@@ -188,7 +188,8 @@ def employee_table_merge(spark: SparkSession, tables_dir: str,
 
     The log is cut into ``batches`` consecutive offset ranges (from the
     observed offset bounds) and merged in order; the last batch is then
-    applied again to show it changes nothing.  Returns the target's live
+    applied again, and a resumed run merges only what follows the last
+    applied offset; neither changes anything.  Returns the target's live
     rows after the last merge.
     """
     from tidepool.session import run_folder
@@ -203,6 +204,8 @@ def employee_table_merge(spark: SparkSession, tables_dir: str,
     for start, end in cuts + cuts[-1:]:
         batch = cl.where((F.col("log_offset") >= start) & (F.col("log_offset") < end))
         ingest.merge_batch(spark, batch, target, ["empNo"], "log_offset", FIELDS)
+    # A resumed run takes only changes after the last applied offset: none here.
+    ingest.merge_since(spark, cl, target, ["empNo"], "log_offset", FIELDS)
     table = ingest.merged_table(spark, target)
     return table.where(~F.col("deleted")).select("empNo", *FIELDS, "log_offset")
 

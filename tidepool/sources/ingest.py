@@ -182,3 +182,17 @@ def read_history(spark: SparkSession, history_dir: str) -> DataFrame | None:
     closed = spark.read.parquet(f"{history_dir}/closed").where(F.col("batch") <= version).drop("batch")
     opened = spark.read.parquet(f"{history_dir}/open/version={version}")
     return closed.unionByName(opened.select(*closed.columns))
+
+
+def merge_since(spark: SparkSession, changes: DataFrame, target_dir: str,
+                keys: Sequence[str], seq: str, columns: Sequence[str]) -> int | None:
+    """Resume merging: apply only the changes after the last applied ``seq``.
+
+    Returns the new version, or None when nothing is new (the target is
+    left unchanged).
+    """
+    upto = applied_upto(spark, target_dir)
+    fresh = changes if upto is None else changes.where(F.col(seq) > upto)
+    if fresh.isEmpty():
+        return None
+    return merge_batch(spark, fresh, target_dir, keys, seq, columns)
