@@ -15,7 +15,8 @@ in two levels:
 
 Every task holds at most one bucket of one key, the summary table has one
 row per (key, bucket), and the big side is shuffled once.  The bucket must
-be non-decreasing along the ordering within a key.  Keys must be non-null.
+be non-decreasing along the ordering within a key.  Rows with a null key
+are left out.
 """
 
 from __future__ import annotations
@@ -72,8 +73,13 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     keys = list(keys)
     order_cols = _order_cols(order)
     parts = keys + [_B]
-    staged = df.withColumn(_B, bucket).withColumn(_V, value)
-    staged = staged.repartition(*parts)
+    base = df.withColumn(_B, bucket).withColumn(_V, value)
+    # Rows without a key have no history to scan.  Stating the filter here
+    # also keeps both uses of the shuffle below identical (Spark would infer
+    # it for the totals side only), so the totals can reuse the shuffle.
+    for k in keys:
+        base = base.where(F.col(k).isNotNull())
+    staged = base.repartition(*parts)
     if distinct_on:
         # Copies are exact, so grouping on every column equals grouping on
         # the record id; it stays a hash aggregate and needs no new shuffle.
@@ -93,7 +99,11 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
         total = F.max(_V)
     else:
         total = F.max_by(F.col(_V), F.when(F.col(_V).isNotNull(), F.struct(*order_cols)))
-    totals = staged.groupBy(*parts).agg(total.alias(_T))
+    # A sum over de-duplicated rows reads the shuffled rows (and reuses that
+    # shuffle); other totals ignore copies, so they aggregate the input
+    # directly and Spark combines them per task before a small shuffle.
+    source = staged if (kind == "sum" and distinct_on) else base
+    totals = source.groupBy(*parts).agg(total.alias(_T))
     before = (Window.partitionBy(*keys).orderBy(_B)
               .rowsBetween(Window.unboundedPreceding, -1))
     if kind == "sum":

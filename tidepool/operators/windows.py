@@ -137,10 +137,10 @@ def flag_late(df: DataFrame, partition: str, seq: str, time: str,
     spread over many tasks.  ``distinct_on`` drops redelivered copies
     inside the scan's shuffle.
     """
-    win = F.window(F.col(time), size)
-    staged = df.withColumn("window_start", win.start).withColumn("_window_end", win.end)
-    scanned = max_before(staged, [partition], [seq], F.col(time), "_stream_time",
+    scanned = max_before(df, [partition], [seq], F.col(time), "_stream_time",
                          offset_bucket(F.col(seq), span), distinct_on=distinct_on)
-    deadline = F.col("_window_end") + F.make_dt_interval(secs=F.lit(grace_seconds))
+    win = F.window(F.col(time), size)
+    deadline = win.end + F.make_dt_interval(secs=F.lit(grace_seconds))
     late = F.coalesce(deadline <= F.col("_stream_time"), F.lit(False))
-    return scanned.withColumn("late", late).drop("_window_end", "_stream_time")
+    return (scanned.withColumn("window_start", win.start).withColumn("late", late)
+                   .drop("_stream_time"))
