@@ -94,8 +94,13 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 60,
     """
     gap = gap_seconds * 1_000_000
     ids = [F.col(record_id)] if record_id else []
-    points = df.select(F.col(key), F.unix_micros(F.col(time)).alias("t"), *ids)
+    points = (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+                .select(F.col(key), F.unix_micros(F.col(time)).alias("t"), *ids))
+    # The filters are stated (rather than left for Spark to infer on one
+    # side of the join below) so both uses of the bucket shuffle match and
+    # Spark runs it once.
     staged = (points.withColumn("b", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
+                    .where(F.col("b").isNotNull())
                     .repartition(key, "b"))
     if record_id:
         staged = staged.distinct()
