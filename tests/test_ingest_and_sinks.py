@@ -190,3 +190,32 @@ def test_merge_resumes_after_the_last_applied_offset(spark, sf0001, scratch_dir)
                               employees.FIELDS) is None
     live = ingest.merged_table(spark, scratch_dir).where(~F.col("deleted")).drop("deleted")
     assert_same_frames(live, employees.current(cl).select(*live.columns))
+
+
+def test_console_sink_prints_labelled_rows(spark, capsys):
+    df = spark.createDataFrame([(1, "kafka rocks")], "log_offset bigint, line string")
+    sinks.print_rows(df, "filter-print-processor")
+    out = capsys.readouterr().out
+    assert "filter-print-processor" in out and "kafka rocks" in out
+
+
+def test_foreach_runs_once_per_record(spark, sf0001):
+    seen = spark.sparkContext.accumulator(0)
+
+    def effect(row):
+        assert row.text.startswith("key:") and ", value:" in row.text
+        seen.add(1)
+    texts = text.line_foreach_sink(spark, sf0001)
+    sinks.foreach_record(texts, effect)
+    assert seen.value == texts.count()
+
+
+def test_rule_folders_and_distinct_log(spark, sf0001, scratch_dir):
+    path = records.publish_by_rule(spark, sf0001, f"{scratch_dir}/rule")
+    back = spark.read.parquet(path)
+    assert back.count() == records.partition_by_rule(spark, sf0001).count()
+    wrong = back.where((F.col("target_partition") == 1)
+                       != (F.coalesce(F.col("line_key").rlike("[12]"), F.lit(False))))
+    assert wrong.count() == 0
+    dedup = spark.read.parquet(records.publish_distinct(spark, sf0001, f"{scratch_dir}/raw"))
+    assert dedup.count() == dedup.dropDuplicates(["topic", "partition", "offset"]).count()
