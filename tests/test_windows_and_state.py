@@ -168,3 +168,31 @@ def test_sliding_windows_match_brute_force_across_buckets(spark):
         as_ms = {(r.key, round((r.window_end - at(0)).total_seconds() * 1000), r["count"])
                  for r in got}
         assert len(got) == len(expected) and as_ms == expected, bucket
+
+
+def _busiest_task(spark, df) -> int:
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep small shuffles split as a large job would be
+    try:
+        return max(r["count"] for r in
+                   df.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_hot_key_sessions_and_pairs_spread_over_tasks(spark):
+    from tidepool.operators import joins
+    # Nine in ten records belong to one key, spread over a day.
+    rows = spark.range(0, 20_000).select(
+        F.when(F.col("id") % 10 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("key"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 4).alias("ts"),
+        F.col("id").alias("seq"))
+    sessions = windows.sessions(rows, "key", "ts", 60, bucket_seconds=600,
+                                record_id="seq")
+    # The hot key's one session spans about 120 buckets.
+    assert sessions.where("key = 'hot'").first()["count"] == 18_000
+    left = rows.select("key", F.col("seq").alias("l"), F.col("ts").alias("lt"))
+    right = rows.select("key", F.col("seq").alias("r"), F.col("ts").alias("rt"))
+    pairs = joins.interval_join(left, right, "key", "lt", "rt", 4)
+    assert _busiest_task(spark, pairs) < 0.5 * pairs.count()
