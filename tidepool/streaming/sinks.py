@@ -39,6 +39,20 @@ class KeyedTable:
         except AnalysisException:
             return None
 
+    def _base(self, spark: SparkSession, before: int | None) -> tuple[int | None, DataFrame | None]:
+        """Latest compacted snapshot usable for reads before ``before``."""
+        try:
+            bases = spark.read.parquet(f"{self.path}/base")
+        except AnalysisException:
+            return None, None
+        ids = bases.select("upto").distinct()
+        if before is not None:
+            ids = ids.where(F.col("upto") < before)
+        upto = ids.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None, None
+        return upto, bases.where(F.col("upto") == upto).drop("upto")
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """Latest committed row per key (only batches before ``before`` if given)."""
         commits = self._committed(spark)
@@ -52,11 +66,31 @@ class KeyedTable:
             return None
         committed = changes.join(commits.withColumnRenamed("batch_id", "batch"), "batch",
                                  "left_semi")
+        upto, base = self._base(spark, before)
+        if base is not None:
+            committed = (committed.where(F.col("batch") > upto)
+                         .unionByName(base.withColumn("batch", F.lit(upto).cast("int")),
+                                      allowMissingColumns=True))
         payload = [c for c in changes.columns if c not in self.keys and c != "batch"]
         latest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in payload])).alias("_l")
         return (committed.groupBy(*self.keys).agg(latest)
                          .select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in payload]))
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current table as a snapshot that later reads start from.
+
+        Reads then take the snapshot plus the batches committed after it,
+        so their cost stops growing with the number of micro-batches.
+        Nothing is deleted.  Returns the last batch the snapshot covers.
+        """
+        commits = self._committed(spark)
+        if commits is None:
+            return None
+        upto = commits.agg(F.max("batch_id")).first()[0]
+        current = self.read(spark, before=upto + 1)
+        current.write.mode("overwrite").parquet(f"{self.path}/base/upto={upto}")
+        return upto
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch
