@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import decode_json
-from tidepool.schemas import TABLES
-from tidepool.sources.logs import read_records
+from tidepool.sources.logs import read_records, read_table
 
 TABLE = "raw_records"
 RECORD_ID = ["topic", "partition", "offset"]
-TABLES_SCHEMA = TABLES[TABLE]
 SHOT_FIELDS = [("playerName", "string"), ("score", "int")]
 TRANSACTION_FIELDS = [
     ("firstName", "string"), ("lastName", "string"), ("customerId", "string"),
@@ -147,7 +145,7 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidepool.session import run_folder
     from tidepool.sources import ingest
     root = run_folder(spark, "incremental_ingest")
-    source = spark.read.schema(TABLES_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/{TABLE}.parquet")
+    source = read_table(spark, tables_dir, TABLE)
     for _ in range(2):
         ingest.ingest_run(spark, source, f"{root}/target", f"{root}/state")
     return ingest.committed_progress(spark, f"{root}/state").select(
