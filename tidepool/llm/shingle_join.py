@@ -15,8 +15,10 @@ from tidepool.llm.texts import LOWER, mix, slices, text_bytes, word_hashes, word
 
 WORDS = 5
 # Shingles of a document that are looked up before anything else, about.
-PROBES = 32
-LEAST_PROBES = 24
+PROBES = 48
+LEAST_PROBES = 36
+# Pairs of segments that index a set, at least, if it has that many.
+SUBSETS = 200
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 # Upper sizes of the size bands: partners of a set lie in its own band or one beside it.
@@ -102,7 +104,7 @@ def sets_with_company(found: DataFrame) -> DataFrame:
              .groupBy("set_id").agg(F.count("*").alias("known")))
     probes = F.size(F.filter("offered", lambda s: s < F.col("edge")))
     return (sets.join(known, "set_id", "left")
-            .where((probes < LEAST_PROBES) | (F.coalesce("known", F.lit(0)) * 4 >= probes))
+            .where((probes < LEAST_PROBES) | (F.coalesce("known", F.lit(0)) * 3 >= probes))
             .select("set_id", "doc_id", "text_key"))
 
 
@@ -126,33 +128,40 @@ def signatures(shingles: np.ndarray, band: int) -> np.ndarray:
     """What a set is indexed and looked up by among pairs whose larger set lies in ``band``.
 
     Such a pair differs in at most ``most`` shingles. The shingles' universe
-    is hashed into segments, more than that, so some segment is equal in both
-    sets; spare segments make up for empty ones, and a set with more empty
-    segments than that indexes those too. For small sets, whose segments
-    would hold next to nothing, it costs less to take half as many
-    segments and allow one difference in each: they are indexed whole
-    and with each one shingle left out.
+    is hashed into ``most + 2`` segments or more, so at least two segments are
+    equal in both sets. The index holds subsets of two segments: one segment
+    alone is often equal in documents that share a passage. Up to about 20
+    segments all pairs of segments are indexed, and no link can be missed.
+    With more, about 0.4 of the segments are equal even at similarity 0.75,
+    and pairs of near segments suffice: the chance that all of them
+    differ is below 1 in a million there and falls fast above.
+
+    For small sets, whose segments would hold next to nothing, it costs less
+    to take half as many segments and allow one difference in each: they are
+    indexed whole and with each one shingle left out.
     """
     most = 2 * int(BANDS[band]) // 7
     one_off = most <= 3
-    spare = 0 if one_off else -(-(most + 1) // 10)
-    segments = most // 2 + 1 if one_off else most + 1 + spare
+    segments = most // 2 + 1 if one_off else most + 2
     salt = np.uint64((band + 1) * int(STEP) % 2**64)
     spread = mix(shingles.view(np.uint64) + salt)
     segment = (spread % np.uint64(segments)).astype(np.int64)
     order = np.argsort(segment, kind="stable")
     values, segment = mix(spread)[order], segment[order]
     filled, first = np.unique(segment, return_index=True)
-    sums = np.add.reduceat(values, first)
-    place, total = [filled], [sums]
+    sums = np.zeros(segments, dtype=np.uint64)
+    sums[filled] = np.add.reduceat(values, first)
     if one_off:
-        place.append(segment)
-        total.append(np.repeat(sums, np.diff([*first, len(values)])) - values)
-    if segments - len(filled) > spare:
-        empty = np.setdiff1d(np.arange(segments), filled)
-        place.append(empty)
-        total.append(np.zeros(len(empty), dtype=np.uint64))
-    return np.unique(mix(np.concatenate(total) + mix(np.concatenate(place).astype(np.uint64) + salt))).view(np.int64)
+        place = np.concatenate([np.arange(segments), segment])
+        total = np.concatenate([sums, sums[segment] - values])
+        found = mix(total + mix(place.astype(np.uint64) + salt))
+    else:
+        sums = mix(sums + mix(np.arange(segments).astype(np.uint64) + salt))
+        full = np.isin(np.arange(segments), filled)
+        apart = min(segments // 2, -(-SUBSETS // segments))
+        found = np.concatenate([
+            mix(sums + np.uint64(3) * np.roll(sums, -d))[full | np.roll(full, -d)] for d in range(1, apart + 1)])
+    return np.unique(found).view(np.int64)
 
 
 def indexed(sets: DataFrame) -> DataFrame:
