@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.labels import in_fold, sampled_features, scored
 from tidepool.llm.tables import documents
-from tidepool.llm.texts import LOWER, text_bytes, word_hashes, word_spans
+from tidepool.llm.texts import LOWER, slices, text_bytes, word_hashes, word_spans
 
 TERM_BITS = 20
 # Stem lengths in bytes.
@@ -142,6 +143,18 @@ def toxicity_scores(rows: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
+def without_toxic(rows: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """The rows whose text isn't predicted toxic, with all their columns."""
+    model = fit(*sampled_features(rows, labels, "toxic", FOLDS, HELD_OUT, sample, distinct_terms))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(model.score(part.column("text")) < TOXIC))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance of each document to be labelled toxic."""
     return toxicity_scores(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
