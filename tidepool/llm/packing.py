@@ -18,20 +18,34 @@ from tidepool.llm.texts import slices
 WINDOW = 4096
 CELLS = 64
 END_ID = 2
+# Encoded words kept per worker process, by tokenizer.
 CACHED_WORDS = 400_000
+_encoded: dict[int, dict[str, bytes]] = {}
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def simplified(texts: pa.Array) -> pa.Array:
+    """The same tokens from fewer distinct words.
+
+    The tokenizer lower-cases and always parts a letter from a following
+    punctuation mark, so doing both first changes nothing. A text that may spell
+    a special token, which is matched as written, stays as it is.
+    """
+    if pc.any(pc.match_substring(texts, "<|")).as_py():
+        return texts
+    return pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([!-/:-@\[-`{-~])", r"\1 \2")
+
+
 def tokenised(rows: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID) -> DataFrame:
     """``(doc_id, ids)`` per row: token ids as little-endian unsigned 32-bit bytes.
 
-    The tokenizer must drop white space and never join words across it, as
-    its pre-tokenizer says. Each batch is then cut into words by Arrow and
-    only distinct words not met before are encoded. ``end_id`` closes every
-    document; a null text is empty.
+    The tokenizer must lower-case, drop white space and never join words
+    across it or letters with punctuation. Each batch is then cut into words
+    by Arrow and only distinct words not met before are encoded. ``end_id``
+    closes every document; a null text is empty.
     """
     with open(tokenizer_file or default_tokenizer()) as f:
         model = f.read()
@@ -40,11 +54,11 @@ def tokenised(rows: DataFrame, tokenizer_file: str | None = None, end_id: int =
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_str(model)
-        known: dict[str, np.ndarray] = {}
-        end = np.array([end_id], dtype=np.uint32)
+        known = _encoded.setdefault(hash(model), {})
+        end = np.array([end_id], dtype=np.uint32).tobytes()
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
-                words = pc.ascii_split_whitespace(pc.fill_null(part.column("text"), ""))
+            for part in slices(batch, "text", 4 << 20):
+                words = pc.ascii_split_whitespace(simplified(pc.fill_null(part.column("text"), "")))
                 coded = words.flatten().dictionary_encode()
                 distinct = coded.dictionary.to_pylist()
                 if len(known) > CACHED_WORDS:
@@ -52,11 +66,11 @@ def tokenised(rows: DataFrame, tokenizer_file: str | None = None, end_id: int =
                 new = [w for w in distinct if w not in known]
                 for i in range(0, len(new), 10_000):
                     some = new[i:i + 10_000]
-                    for w, e in zip(some, tokenizer.encode_batch(some, add_special_tokens=False)):
-                        known[w] = np.array(e.ids, dtype=np.uint32)
+                    for w, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                        known[w] = np.array(e.ids, dtype=np.uint32).tobytes()
                 pieces = [known[w] for w in distinct] + [end]
-                lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-                flat, starts = np.concatenate(pieces), np.cumsum(lengths) - lengths
+                lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+                flat, starts = np.frombuffer(b"".join(pieces), np.uint32), np.cumsum(lengths) - lengths
                 # The end id follows each document's last word.
                 per_row = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
                 order = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64),
