@@ -14,6 +14,8 @@ from tidepool.llm.texts import BASE, BASE_INVERSE, BYTE_VALUES, mix, powers, sli
 
 LENGTH = 200
 TRIGGER = 40
+# Hashed strings compared in one task, about.
+BUCKET = 1_000_000
 
 
 def rolling(data: np.ndarray) -> np.ndarray:
@@ -98,24 +100,77 @@ def parsed(rows: DataFrame, length: int, trigger: int) -> DataFrame:
         run, "mark long, phrase long, text_key long, first int, strings int, twice boolean")
 
 
-def strings_of(texts: DataFrame, length: int) -> DataFrame:
-    """``(string, text_key, first)``: hashes of the strings in the stretches ``open`` of each text."""
+def compressed(rows: DataFrame) -> DataFrame:
+    """Texts as compressed bytes, for a shuffle of half the size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for batch in batches:
-            for i in range(len(batch)):
-                data, _ = text_bytes(batch.column("text").slice(i, 1))
-                sums = rolling(data)
-                open_ = batch.column("open")[i].values.flatten()
-                starts = np.concatenate([np.arange(a, a + n) for a, n in zip(
-                    open_[0].to_numpy().tolist(), open_[1].to_numpy().tolist())])
-                key = batch.column("text_key")[i].as_py()
+            for part in slices(batch, "text"):
+                data, at = text_bytes(part.column("text"))
+                packed = [codec.compress(data[a:b], asbytes=True) for a, b in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(spans_hash(sums, starts, starts + length).view(np.int64)),
-                     pa.array(np.full(len(starts), key)), pa.array(starts.astype(np.int32))],
-                    ["string", "text_key", "first"])
+                    [part.column("doc_id"), part.column("text_key"), pa.array(np.diff(at), pa.int64()),
+                     pa.array(packed, pa.binary())], ["doc_id", "text_key", "n_bytes", "packed"])
+
+    return rows.select("doc_id", "text_key", "text").mapInArrow(
+        run, "doc_id long, text_key long, n_bytes long, packed binary")
+
 
-    return texts.select("text", "text_key", "open").mapInArrow(run, "string long, text_key long, first int")
+def unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    codec = pa.Codec("zstd")
+    for packed, size in zip(batch.column("packed"), batch.column("n_bytes").to_pylist()):
+        yield np.frombuffer(codec.decompress(packed.as_buffer(), decompressed_size=size), np.uint8)
+
+
+def stretches(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """First strings and numbers of strings of a row's stretches; none for null."""
+    own = column[row]
+    if not own.is_valid:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    first, strings = own.values.flatten()
+    return first.to_numpy().astype(np.int64), strings.to_numpy().astype(np.int64)
+
+
+def repeated_strings(texts: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Stretches ``(text_key, first, strings)`` of strings that occur twice in the stretches ``open``.
+
+    Strings travel as packed hashes, dealt into buckets by hash.
+    """
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, keys, places = [], [], []
+            for i, data in enumerate(unpacked(batch)):
+                first, count = stretches(batch.column("open"), i)
+                starts = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                found.append(spans_hash(rolling(data), starts, starts + length))
+                keys.append(np.full(len(starts), batch.column("text_key")[i].as_py()))
+                places.append(starts.astype(np.int32))
+            found, keys, places = map(np.concatenate, (found, keys, places))
+            bucket = (found % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            own, edges = np.unique(bucket[order], return_index=True)
+            parts = [order[a:b] for a, b in zip(edges, [*edges[1:], len(order)])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own), *(pa.array([x[p].tobytes() for p in parts], pa.binary())
+                                  for x in (found, keys, places))],
+                ["bucket", "strings", "keys", "places"])
+
+    def twice(group: pa.Table) -> pa.Table:
+        strings, keys, places = (np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in (
+            ("strings", np.uint64), ("keys", np.int64), ("places", np.int32)))
+        order = np.argsort(strings, kind="stable")
+        same = strings[order][1:] == strings[order][:-1]
+        again = np.zeros(len(strings), dtype=bool)
+        again[order[1:][same]] = True
+        again[order[:-1][same]] = True
+        return pa.table({"text_key": keys[again], "first": places[again],
+                         "strings": np.ones(again.sum(), dtype=np.int32)})
+
+    return (texts.select("text_key", "n_bytes", "packed", "open")
+            .mapInArrow(hashes, "bucket long, strings binary, keys binary, places binary")
+            .groupBy("bucket").applyInArrow(twice, "text_key long, first int, strings int"))
 
 
 def remove_repeats(rows: DataFrame, length: int = LENGTH, trigger: int = TRIGGER) -> DataFrame:
@@ -130,54 +185,51 @@ def remove_repeats(rows: DataFrame, length: int = LENGTH, trigger: int = TRIGGER
     distinct phrases settles most of the corpus: a phrase that occurs twice
     repeats whole, and one whose trigger stands in no other phrase doesn't
     repeat at all. Only the rest, phrases that share a trigger but
-    differ, are compared string by string, once per distinct phrase. A null text is empty; repeated rows repeat each other.
+    differ, are compared string by string, once per distinct
+    phrase. A null text is empty; repeated rows repeat each other.
     """
     rows = rows.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("doc_id", "text"))
-    found = written(parsed(rows, length, trigger).withColumn("id", F.monotonically_increasing_id()), "phrases")
-    dictionary = found.groupBy("mark", "phrase").agg(
-        F.count("*").alias("times"), F.min("id").alias("one"), F.max("twice").alias("twice"))
-    dictionary = written(dictionary, "dictionary")
-    shared = dictionary.groupBy("mark").agg(F.count("*").alias("forms")).where("forms > 1").withColumn(
-        "shared", F.lit(True)).drop("forms")
-    judged = (dictionary.join(shared, "mark", "left")
-              .withColumn("open", F.coalesce("shared", F.lit(False)) | F.col("twice"))
-              .where("times > 1 or open").select("phrase", "mark", "times", "one", "open"))
-    marked = written(found.join(judged, ["mark", "phrase"]).where("times > 1 or id = one").select(
+    # Most phrases are settled by their trigger, which stands nowhere else.
+    found = parsed(rows, length, trigger)
+    live = written(found.groupBy("mark").agg(F.count("*").alias("n"), F.max("twice").alias("again"))
+                   .where("n > 1 or again").select("mark"), "triggers")
+    found = written(found.join(live, "mark").withColumn("id", F.xxhash64("text_key", "first")), "phrases")
+    dictionary = written(found.groupBy("mark", "phrase").agg(
+        F.count("*").alias("times"), F.min("id").alias("one"), F.max("twice").alias("twice")), "dictionary")
+    shared = dictionary.groupBy("mark").agg((F.count("*") > 1).alias("shared"))
+    judged = dictionary.join(shared, "mark").select(
+        "mark", "phrase", "times", "one", (F.col("shared") | F.col("twice")).alias("open"))
+    marked = written(found.drop("twice").join(judged, ["mark", "phrase"]).select(
         "text_key", "first", "strings", (F.col("times") > 1).alias("sure"),
-        (F.col("open") & (F.col("id") == F.col("one"))).alias("open")), "marked")
+        (F.col("open") & (F.col("id") == F.col("one"))).alias("open")).where("sure or open"), "marked")
 
     stretch = F.struct("first", "strings")
     asked = marked.where("open").groupBy("text_key").agg(F.collect_list(stretch).alias("open"))
-    strings = written(strings_of(rows.join(asked, "text_key"), length), "strings")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    partial = strings.join(again, "string").select("text_key", "first", F.lit(1).alias("strings"))
+    total = marked.where("open").agg(F.coalesce(F.sum("strings"), F.lit(0))).first()[0]
+    partial = repeated_strings(compressed(rows).join(asked, "text_key"), length, total // BUCKET + 1)
     spans = (marked.where("sure").select("text_key", "first", "strings").unionByName(partial)
              .groupBy("text_key").agg(F.collect_list(stretch).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                kept, sizes, removed, runs = [], [], [], []
-                for i in range(len(part)):
-                    data, _ = text_bytes(part.column("text").slice(i, 1))
-                    gone = np.zeros(len(data) + 1, dtype=np.int64)
-                    own = part.column("spans")[i]
-                    if own.is_valid:
-                        first, strings = (x.to_numpy().astype(np.int64) for x in own.values.flatten())
-                        np.add.at(gone, first, 1)
-                        np.add.at(gone, first + strings - 1 + length, -1)
-                    gone = np.cumsum(gone)[:-1] > 0
-                    kept.append(data[~gone].tobytes())
-                    sizes.append(len(data))
-                    removed.append(int(gone.sum()))
-                    runs.append(int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()),
-                     pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-                    ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    return rows.join(spans, "text_key", "left").select("doc_id", "text", "spans").mapInArrow(
+            kept, removed, runs = [], [], []
+            for i, data in enumerate(unpacked(batch)):
+                first, strings = stretches(batch.column("spans"), i)
+                gone = np.zeros(len(data) + 1, dtype=np.int64)
+                np.add.at(gone, first, 1)
+                np.add.at(gone, first + strings - 1 + length, -1)
+                gone = np.cumsum(gone)[:-1] > 0
+                kept.append(data[~gone].tobytes())
+                removed.append(int(gone.sum()))
+                runs.append(int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(kept, pa.binary()), batch.column("n_bytes"),
+                 pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+
+    return compressed(rows).join(spans, "text_key", "left").select(
+        "doc_id", "n_bytes", "packed", "spans").mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
