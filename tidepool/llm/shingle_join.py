@@ -19,6 +19,8 @@ PROBES = 48
 LEAST_PROBES = 36
 # Pairs of segments that index a set, at least, if it has that many.
 SUBSETS = 200
+# A signature found in more components than this is common.
+COMMON = 16
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 # Upper sizes of the size bands: partners of a set lie in its own band or one beside it.
@@ -114,14 +116,16 @@ def shingles_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
+                found = shingle_sets(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), pa.array(shingle_sets(part.column("text")), pa.list_(pa.int64()))],
-                    ["set_id", "shingles"])
+                    [part.column("set_id"), pa.array(found, pa.list_(pa.int64())),
+                     pa.array([signature_count(len(x)) for x in found], pa.int64())],
+                    ["set_id", "shingles", "signatures"])
 
     texts = rows.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     same = texts.doc_id.eqNullSafe(chosen.doc_id) & (texts.text_key == chosen.text_key)
     return texts.join(chosen, same).select("set_id", "text").mapInArrow(
-        run, "set_id long, shingles array<long>")
+        run, "set_id long, shingles array<long>, signatures long")
 
 
 def signatures(shingles: np.ndarray, band: int) -> np.ndarray:
@@ -164,6 +168,18 @@ def signatures(shingles: np.ndarray, band: int) -> np.ndarray:
     return np.unique(found).view(np.int64)
 
 
+def signature_count(size: int) -> int:
+    """How many signatures a set of ``size`` shingles has, at most."""
+    total = 0
+    for band in (int(np.searchsorted(BANDS, size)), int(np.searchsorted(BANDS, size)) + 1):
+        most = 2 * int(BANDS[band]) // 7
+        if most <= 3:
+            total += most // 2 + 1 + size
+        else:
+            total += (most + 2) * min((most + 2) // 2, -(-SUBSETS // (most + 2)))
+    return total
+
+
 def indexed(sets: DataFrame) -> DataFrame:
     """``(signature, set_id)`` for the set's own band and the one above."""
 
@@ -180,7 +196,7 @@ def indexed(sets: DataFrame) -> DataFrame:
                     [pa.array(np.concatenate(found)), pa.array(np.repeat(ids, [len(x) for x in found]))],
                     ["signature", "set_id"])
 
-    return sets.mapInArrow(run, "signature long, set_id long")
+    return sets.select("set_id", "shingles").mapInArrow(run, "signature long, set_id long")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -203,6 +219,8 @@ def link_documents(rows: DataFrame) -> DataFrame:
     first compared with the group's smallest only; pairs whose sets are by
     then in different components follow, so every link between components
     is found while large groups of near copies cost one comparison a member.
+    Signatures common to many components are used only between sets that
+    have few others.
 
     Documents without words are alone; their ``n_shingles`` is 0. Repeated
     rows and repeated ids are rows of their own; a null id is never the
@@ -222,8 +240,17 @@ def link_documents(rows: DataFrame) -> DataFrame:
     # What is left: members of one group in different components, not yet compared.
     placed = (members.join(roots, members.set_id == roots.node, "left")
               .select("signature", "a", "set_id", F.coalesce("root", "set_id").alias("root")))
-    split = placed.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s")
-    open_ = written(placed.where("set_id <> a").join(split.select("signature"), "signature"), "open")
+    split = (placed.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s"),
+                                             F.approx_count_distinct("root").alias("parts"))
+             .where("r <> s").select("signature", (F.col("parts") > COMMON).alias("common")))
+    open_ = written(placed.where("set_id <> a").join(split, "signature"), "open")
+    # A shared passage makes some signatures common. A set passes over those
+    # if most of its signatures are rare: a partner shares many of them, too.
+    heavy = (open_.where("common").groupBy("set_id").agg(F.count("*").alias("many"))
+             .join(sets.select("set_id", "signatures"), "set_id").where("many * 2 > signatures")
+             .select("set_id").distinct())
+    open_ = open_.where("not common").unionByName(
+        open_.where("common").join(heavy, "set_id", "left_semi").select(*open_.columns))
     others = open_.select("signature", F.col("set_id").alias("b"), F.col("root").alias("other"))
     more = written(verified(
         open_.join(others, "signature").where("set_id < b and root <> other")
