@@ -152,14 +152,21 @@ def repeated_strings(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             own, edges = np.unique(bucket[order], return_index=True)
             parts = [order[a:b] for a, b in zip(edges, [*edges[1:], len(order)])]
+            codec = pa.Codec("zstd")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own), *(pa.array([x[p].tobytes() for p in parts], pa.binary())
-                                  for x in (found, keys, places))],
+                [pa.array(own), pa.array([found[p].tobytes() for p in parts], pa.binary()),
+                 *(pa.array([codec.compress(x[p].tobytes(), asbytes=True) for p in parts], pa.binary())
+                   for x in (keys, places))],
                 ["bucket", "strings", "keys", "places"])
 
     def twice(group: pa.Table) -> pa.Table:
-        strings, keys, places = (np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in (
-            ("strings", np.uint64), ("keys", np.int64), ("places", np.int32)))
+        codec = pa.Codec("zstd")
+        packed = group.column("strings").to_pylist()
+        strings = np.frombuffer(b"".join(packed), np.uint64)
+        keys, places = (np.concatenate([
+            np.frombuffer(codec.decompress(x, decompressed_size=len(p) // 8 * width), kind)
+            for x, p in zip(group.column(c).to_pylist(), packed)])
+            for c, kind, width in (("keys", np.int64, 8), ("places", np.int32, 4)))
         order = np.argsort(strings, kind="stable")
         same = strings[order][1:] == strings[order][:-1]
         again = np.zeros(len(strings), dtype=bool)
