@@ -134,8 +134,8 @@ def test_decoded_records_quarantine_raw_bytes(spark, sf0001, scratch_dir):
     good = spark.read.parquet(paths["records"])
     total = records.json_ingest(spark, sf0001)
     assert bad.count() + good.count() == total.count()
-    assert bad.where(F.col("value").isNull()).count() == 0 or \
-        bad.schema["value"].dataType.simpleString() == "binary"
+    assert bad.schema["value"].dataType.simpleString() == "binary"
+    assert bad.count() == total.where(F.col("status") == "rejected").count()
 
 
 def test_headcount_changes_end_at_group_counts(spark, sf0001):
@@ -199,6 +199,21 @@ def test_console_sink_prints_labelled_rows(spark, capsys):
     assert "filter-print-processor" in out and "kafka rocks" in out
 
 
+def test_console_sink_prints_every_row(spark, capsys):
+    sinks.print_rows(spark.range(25), "numbers")
+    assert capsys.readouterr().out.count("numbers") == 25
+
+
+def test_history_ignores_changes_that_arrive_again(spark, scratch_dir):
+    rows = [(1, "a", "x", False), (2, "a", "y", False), (3, "b", "z", False), (3, "b", "z", False)]
+    changes = spark.createDataFrame(rows, "seq bigint, id string, name string, deleted boolean")
+    ingest.extend_history(spark, scratch_dir, changes, ["id"], "seq", ["name"])
+    before = sorted(map(str, ingest.read_history(spark, scratch_dir).collect()))
+    assert len(before) == 3
+    ingest.extend_history(spark, scratch_dir, changes.where("seq = 1"), ["id"], "seq", ["name"])
+    assert sorted(map(str, ingest.read_history(spark, scratch_dir).collect())) == before
+
+
 def test_foreach_runs_once_per_record(spark, sf0001):
     seen = spark.sparkContext.accumulator(0)
 

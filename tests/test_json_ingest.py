@@ -111,3 +111,40 @@ def test_survey_ingest_matches_python(spark, folder):
            for r in surveys.survey_ingest(spark, tables_dir).collect()}
     bad = [(k, got.get(k), v) for k, v in expected.items() if got.get(k) != v]
     assert not bad, bad[:3]
+
+
+def test_statuses_follow_json_and_not_its_layout(spark):
+    # Payloads made up for the test.
+    cases = {
+        '{"playerName": "Max", "score": 6}': "ok",
+        '{"x":{"playerName":5},"playerName":"Max","score":1}': "ok",
+        '\n {"playerName":"Max","score":6}\n': "ok",
+        '{"playerName":"Max","playerName":"Mia","score":6}': "ok",
+        '\nnull\n': "deleted",
+        '{"playerName":"Max","score":6} xyz': "rejected",
+        '{"playerName":"Max","score":6}, {}': "rejected",
+        '] [': "rejected",
+        '{"playerName": 5, "score": 6}': "rejected",
+        '{"playerName": "Max", "score": "6"}': "rejected",
+        '[1]': "rejected",
+        '': "rejected",
+    }
+    from pyspark.sql import functions as F
+
+    from tidepool.functions.json import decode_json
+    df = spark.createDataFrame([(k,) for k in cases], "text string")
+    got = df.select("text", decode_json(F.col("text"), [("playerName", "string"), ("score", "int")])["status"])
+    assert dict(map(tuple, got.collect())) == cases
+    price = spark.createDataFrame([('{"price":"NaN"}',)], "text string")
+    assert price.select(decode_json(F.col("text"), [("price", "double")])["status"]).first()[0] == "rejected"
+
+
+def test_survey_payloads_are_arrays_whatever_the_layout(spark):
+    from tidepool.plans.surveys import ingest
+    # Payloads made up for the test.
+    cases = ['\n[{"questionId":"1","answer":"A"}]', '[{"questionId":"1","questionId":"2","answer":"A"}]',
+             '[{"questionId":"1","answer":"A"}] xyz', '[1]', '{}']
+    df = spark.createDataFrame([(i, "1", c) for i, c in enumerate(cases)],
+                               "submission_id long, template_id string, payload string")
+    got = {r["submission_id"]: r["status"] for r in ingest(df).collect()}
+    assert [got[i] for i in range(5)] == ["ok", "ok", "rejected", "rejected", "rejected"]

@@ -74,3 +74,18 @@ def test_hot_key_spreads_over_tasks(spark):
     assert max(r["count"] for r in per_task) < 0.5 * 20_000
     hot = out.where("k = 'hot'").agg(F.max("total")).first()[0]
     assert hot == 18_000
+
+
+def test_champions_do_not_depend_on_the_bucket_size(spark):
+    """Totals of doubles that tie stay ties however the log is cut."""
+    import random
+
+    from tidepool.plans import sales
+    rng = random.Random(5)
+    rows = [(i, f"s{rng.randrange(40)}", f"d{rng.randrange(60)}",
+             None if i > 700 else round(rng.random() * 100, 2)) for i in range(1000)]
+    rng.shuffle(rows)
+    log = spark.createDataFrame(rows, "log_offset bigint, userName string, department string, salesAmount double")
+    found = [sorted(map(tuple, sales.champions(sales.seller_running_totals(log, span)).collect()))
+             for span in (4, 16, 1 << 20)]
+    assert found[0] == found[1] == found[2]

@@ -5,9 +5,8 @@ Each value is classified as ``deleted`` (null, or the JSON text ``null``),
 wrong JSON type) or ``ok``.  Unknown fields are ignored and missing fields
 are null.  Fields are decoded only for ``ok`` rows.
 
-Spark's JSON reader flags type errors of numeric and boolean fields in its
-corrupt-record column, but it accepts any token for a string field; a
-lightweight check on the raw text catches numbers given for strings.
+The value is parsed once as a variant, which tells each field's JSON type
+whatever spaces, line breaks or nested objects surround it.
 Timestamps accept ISO-8601 text with an offset or a JSON number of epoch
 milliseconds.
 """
@@ -16,15 +15,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 _ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
 
 
-def _raw_token(name: str) -> str:
-    return r'"' + name + r'"\s*:\s*'
+# Closes the array that a value is parsed in, so that text after it shows.
+_END = "tidepool: end of value"
+
+
+def json_value(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, as a variant; null if it holds anything else.
+
+    White space around the value is allowed, text after it is not. Of a
+    repeated field the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    alone = (F.try_variant_get(framed, "$[1]", "string") == _END) & F.try_variant_get(
+        framed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: ``OBJECT``, ``ARRAY``, ``STRING``, ``VOID`` for null, or a number's type."""
+    return F.regexp_extract(F.schema_of_variant(value), r"^\w+", 0)
 
 
 def decode_json(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
@@ -37,28 +54,28 @@ def decode_json(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
     ddl = ", ".join(f"`{n}` {t}" for n, t in read_types) + f", `{CORRUPT}` string"
     parsed = F.from_json(text, ddl, {"mode": "PERMISSIVE",
                                      "columnNameOfCorruptRecord": CORRUPT})
-    trimmed = F.trim(text)
-    deleted = text.isNull() | (trimmed == "null")
+    whole = json_value(text)
+    deleted = text.isNull() | F.coalesce(json_type(whole) == "VOID", F.lit(False))
 
     wrong_type = F.lit(False)
     values = {}
     for name, kind in fields:
         value = parsed[name]
-        if kind == "string":
-            # A string field must hold a JSON string or null.
-            wrong_type = wrong_type | text.rlike(_raw_token(name) + r'(?!"|null\b)')
-        elif kind == "timestamp":
-            as_number = text.rlike(_raw_token(name) + r"-?\d")
-            as_text = text.rlike(_raw_token(name) + '"')
-            millis = F.when(as_number & value.rlike(r"^-?\d+$"),
+        given = F.coalesce(json_type(F.try_variant_get(whole, f"$['{name}']", "variant")), F.lit("VOID"))
+        if kind == "timestamp":
+            millis = F.when((given != "STRING") & value.rlike(r"^-?\d+$"),
                             F.timestamp_millis(value.cast("bigint")))
-            iso = F.when(as_text & value.rlike(_ISO_WITH_OFFSET),
+            iso = F.when((given == "STRING") & value.rlike(_ISO_WITH_OFFSET),
                          F.try_to_timestamp(value))
             value = F.coalesce(millis, iso)
-            wrong_type = wrong_type | (parsed[name].isNotNull() & value.isNull())
+            wrong_type = wrong_type | ((given != "VOID") & value.isNull())
+        elif kind == "string":
+            wrong_type = wrong_type | ~given.isin("STRING", "VOID")
+        else:
+            wrong_type = wrong_type | (given == "STRING")
         values[name] = value
 
-    rejected = (~trimmed.startswith("{") | parsed.isNull()
+    rejected = (whole.isNull() | (json_type(whole) != "OBJECT") | parsed.isNull()
                 | parsed[CORRUPT].isNotNull() | wrong_type)
     status = (F.when(deleted, F.lit("deleted"))
               .when(rejected, F.lit("rejected"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.json import json_type, json_value
 from tidepool.sources.logs import read_records, read_table
 
 ANSWERS = "array<struct<questionId:string,answer:string>>"
@@ -18,11 +19,10 @@ def ingest(df: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     parsed = F.from_json(payload, ANSWERS)
-    trimmed = F.trim(payload)
+    whole = json_value(payload)
     objects_only = F.forall(parsed, lambda a: a.isNotNull())
-    ok = (payload.isNotNull() & trimmed.startswith("[") & parsed.isNotNull()
-          & F.coalesce(objects_only, F.lit(False))
-          & F.coalesce(F.try_parse_json(payload).isNotNull(), F.lit(False)))
+    ok = (F.coalesce(json_type(whole) == "ARRAY", F.lit(False)) & parsed.isNotNull()
+          & F.coalesce(objects_only, F.lit(False)))
     return df.select("submission_id", "template_id",
                      F.when(ok, "ok").otherwise("rejected").alias("status"),
                      F.when(ok, parsed).alias("answers"))

@@ -140,14 +140,20 @@ def extend_history(spark: SparkSession, history_dir: str, changes: DataFrame,
     The history has one row per version with ``valid_from`` and ``valid_to``
     (null while current).  Closed versions are written once, into an
     append-only folder per batch, and never rewritten; only the open
-    versions (one per live key) are rewritten per batch.  A batch must hold
-    changes later than every applied one; a delete closes the key's open
-    version and opens nothing.
+    versions (one per live key) are rewritten per batch.  A delete closes the
+    key's open version and opens nothing.  Each commit keeps the last applied
+    ``seq``: changes up to it, such as redelivered copies, are passed over,
+    and so are copies within the batch.
     """
     from tidepool.operators.scan import last_before, offset_bucket
-    commits = _read_or_none(spark, f"{history_dir}/commits", "version bigint")
+    commits = _read_or_none(spark, f"{history_dir}/commits", "version bigint, applied_upto bigint")
     version = _latest_version(commits) + 1
     cols = [*keys, *columns]
+    applied = commits.agg(F.max("applied_upto")).first()[0] if commits is not None else None
+    if applied is not None:
+        changes = changes.where(F.col(seq) > applied)
+    changes = changes.dropDuplicates([*keys, seq])
+    upto = changes.agg(F.max(seq)).first()[0]
     nxt = last_before(changes, keys, [-F.col(seq)], F.col(seq), "valid_to",
                       -offset_bucket(F.col(seq)))
     fresh = (nxt.where(~F.col("deleted"))
@@ -169,7 +175,8 @@ def extend_history(spark: SparkSession, history_dir: str, changes: DataFrame,
         opened = opened.unionByName(still_open.select(*opened.columns))
     closed.write.mode("overwrite").parquet(f"{history_dir}/closed/batch={version}")
     opened.write.mode("overwrite").parquet(f"{history_dir}/open/version={version}")
-    spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite") \
+    spark.createDataFrame([(version, applied if upto is None else upto)],
+                          "version bigint, applied_upto bigint").write.mode("overwrite") \
         .parquet(f"{history_dir}/commits/batch={version}")
     return version
 

@@ -47,9 +47,10 @@ def labelled(df: DataFrame, label: str) -> DataFrame:
     return df.select(F.lit(label).alias("label"), *df.columns)
 
 
-def print_rows(df: DataFrame, label: str, rows: int = 20) -> None:
-    """Print labelled rows to the console (batch); streams use format('console')."""
-    labelled(df, label).show(rows, truncate=False)
+def print_rows(df: DataFrame, label: str) -> None:
+    """Print every row with its label (batch), fetching one partition at a time."""
+    for row in labelled(df, label).toLocalIterator():
+        print(*row, sep=", ")
 
 
 def foreach_record(df: DataFrame, effect: Callable[[Row], None]) -> None:

@@ -124,9 +124,10 @@ def keyed_table_sink(df: DataFrame, table: KeyedTable, checkpoint: str,
 
 
 def console(df: DataFrame, label: str, trigger_once: bool = True):
-    """Print each micro-batch with a label column (a console sink)."""
+    """Print every row of each micro-batch with a label column (a console sink)."""
     writer = (df.select(F.lit(label).alias("label"), *df.columns).writeStream
-                .format("console").option("truncate", "false").outputMode("append"))
+                .format("console").option("truncate", "false")
+                .option("numRows", 2**31 - 1).outputMode("append"))
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
