@@ -23,3 +23,21 @@ def test_keyed_table_upserts_replays_and_compacts(spark, scratch_dir):
     # Reads as of an earlier batch ignore snapshots taken later.
     assert sorted(tuple(r) for r in table.read(spark, before=1).select("word", "count")
                   .collect()) == [("a", 1), ("b", 1)]
+
+
+def test_late_records_count_and_copies_in_a_later_batch_do_not(spark, scratch_dir):
+    from datetime import datetime, timedelta
+
+    from tidepool.schemas import TABLES
+    from tidepool.streaming import jobs, sources
+    noon = datetime(2026, 3, 1, 12)
+    first = [(i, 0, noon + timedelta(minutes=i), None, "tide pool") for i in range(3)]
+    later = [first[1], (3, 0, noon - timedelta(hours=3), None, "late tide")]
+    table = KeyedTable(f"{scratch_dir}/counts", ["word"])
+    for rows in (first, later):
+        spark.createDataFrame(rows, TABLES["text_lines"]).coalesce(1).write.mode("append").parquet(
+            f"{scratch_dir}/lines")
+        jobs.word_counts(sources.read_stream(spark, f"{scratch_dir}/lines", "text_lines"), table,
+                         f"{scratch_dir}/checkpoint").awaitTermination()
+    counts = {r["word"]: r[1] for r in table.read(spark).select("word", "count").collect()}
+    assert counts == {"tide": 4, "pool": 3, "late": 1}

@@ -21,12 +21,17 @@ def read_stream(spark: SparkSession, folder: str, table: str,
 
 
 def distinct_stream(df: DataFrame, table: str, time: str = "log_time",
-                    delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop redelivered copies that arrive within the watermark delay.
-
-    A copy arriving after the watermark has passed its time is dropped as
-    late, which is also right: the first delivery was counted.
+                    delay: str | None = DEFAULT_DELAY) -> DataFrame:
+    """Drop redelivered copies.
+
+    Without a ``delay`` every record counts once however late it arrives;
+    the state store keeps the position of each record seen. With one, the
+    stream gets a watermark: positions are forgotten after the delay, and
+    records that first arrive later than that are dropped. Only jobs
+    that close windows or pair events in time need it.
     """
+    if delay is None:
+        return df.dropDuplicates(RECORD_ID[table])
     return (df.withWatermark(time, delay)
               .dropDuplicatesWithinWatermark(RECORD_ID[table]))
 
