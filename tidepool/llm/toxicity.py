@@ -81,7 +81,7 @@ def machine(x: np.ndarray, bias: float, linear: np.ndarray, factors: np.ndarray)
     return bias + x @ linear + pairs, sums
 
 
-def fit(features: list[np.ndarray], labels: np.ndarray, passes: int = 40, rate: float = 0.1,
+def fit(features: list[np.ndarray], labels: np.ndarray, steps: int = 2000, rate: float = 0.1,
         decay: float = 1e-4, least: float = 3.0) -> ToxicityModel:
     """Fit the machine by adaptive gradient steps on the logistic loss.
 
@@ -114,8 +114,9 @@ def fit(features: list[np.ndarray], labels: np.ndarray, passes: int = 40, rate:
 
     state = [np.full_like(linear, 1e-6), np.full_like(factors, 1e-6), 1e-6]
     rng = np.random.default_rng(6)
-    for _ in range(passes):
-        for rows in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 256)):
+    parts = max(1, len(labels) // 128)
+    for _ in range(-(-steps // parts)):
+        for rows in np.array_split(rng.permutation(len(labels)), parts):
             part = x[rows]
             value, sums = machine(part, bias, linear, factors)
             miss = (1 / (1 + np.exp(-np.clip(value, -30, 30))) - labels[rows]) / len(rows)
