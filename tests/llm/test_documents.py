@@ -91,6 +91,20 @@ def test_shingle_groups_match_brute_force(docs):
     assert Counter(map(tuple, shingle_join.link_documents(docs).collect())) == expected
 
 
+def test_links_among_many_documents_with_one_passage_are_found(spark):
+    rng = random.Random(4)
+
+    def words(count: int) -> str:
+        return " ".join(f"w{rng.randrange(10**9)}" for _ in range(count))
+
+    passage = words(300)
+    rows = [(i, f"{passage} {words(110)}") for i in range(60)]
+    rows += [(100 + i, f"{passage} {words(36)}") for i in range(3)]
+    found = shingle_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {
+        i: min(i, 100) for i, _ in rows}
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     rows = [(i, f"own text of page {i} is long enough\n Subscribe now \n\nlast words {i}", f"site{i % 9}")
             for i in range(40)]

@@ -118,14 +118,12 @@ def shingles_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 found = shingle_sets(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), pa.array(found, pa.list_(pa.int64())),
-                     pa.array([signature_count(len(x)) for x in found], pa.int64())],
-                    ["set_id", "shingles", "signatures"])
+                    [part.column("set_id"), pa.array(found, pa.list_(pa.int64()))], ["set_id", "shingles"])
 
     texts = rows.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     same = texts.doc_id.eqNullSafe(chosen.doc_id) & (texts.text_key == chosen.text_key)
     return texts.join(chosen, same).select("set_id", "text").mapInArrow(
-        run, "set_id long, shingles array<long>, signatures long")
+        run, "set_id long, shingles array<long>")
 
 
 def signatures(shingles: np.ndarray, band: int) -> np.ndarray:
@@ -168,18 +166,6 @@ def signatures(shingles: np.ndarray, band: int) -> np.ndarray:
     return np.unique(found).view(np.int64)
 
 
-def signature_count(size: int) -> int:
-    """How many signatures a set of ``size`` shingles has, at most."""
-    total = 0
-    for band in (int(np.searchsorted(BANDS, size)), int(np.searchsorted(BANDS, size)) + 1):
-        most = 2 * int(BANDS[band]) // 7
-        if most <= 3:
-            total += most // 2 + 1 + size
-        else:
-            total += (most + 2) * min((most + 2) // 2, -(-SUBSETS // (most + 2)))
-    return total
-
-
 def indexed(sets: DataFrame) -> DataFrame:
     """``(signature, set_id)`` for the set's own band and the one above."""
 
@@ -210,6 +196,31 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common * 100 >= (sizes - common) * 75).select("a", "b"))
 
 
+def sharing_rare_shingles(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of ``crowded (set_id, root)`` with different roots that may be similar enough.
+
+    Two sets at similarity 0.75 share three quarters of either. With all
+    shingles in one order, they then share one of the first
+    ``size - ceil(0.75 * size) + 1`` of each. Rare shingles come first in the
+    order, so sets that have only a passage in common don't meet, and no
+    link is missed. Shingles of one set only need no row: they come first
+    and match nothing.
+    """
+    rows = sets.join(crowded, "set_id").select(
+        "set_id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
+    first = (rows.join(shared, "shingle").groupBy("set_id", "root", "n")
+             .agg(F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("known"))
+             .withColumn("spare", F.size("known") - F.ceil(F.col("n") * 3 / 4).cast("int") + 1)
+             .where("spare > 0")
+             .select("set_id", "root", "n", F.explode(F.slice("known", F.lit(1), F.col("spare"))).alias("one")))
+    first = written(first.select("set_id", "root", "n", "one.shingle"), "rare-shingles")
+    others = first.select("shingle", F.col("set_id").alias("b"), F.col("root").alias("other"), F.col("n").alias("m"))
+    return (first.join(others, "shingle")
+            .where("set_id < b and root <> other and n * 4 >= m * 3 and m * 4 >= n * 3")
+            .select(F.col("set_id").alias("a"), "b"))
+
+
 def link_documents(rows: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` per row of ``rows (doc_id, text)``.
 
@@ -219,8 +230,8 @@ def link_documents(rows: DataFrame) -> DataFrame:
     first compared with the group's smallest only; pairs whose sets are by
     then in different components follow, so every link between components
     is found while large groups of near copies cost one comparison a member.
-    Signatures common to many components are used only between sets that
-    have few others.
+    Sets with a signature common to many components, such as those with a
+    shared passage, are paired by their rarest shingles instead.
 
     Documents without words are alone; their ``n_shingles`` is 0. Repeated
     rows and repeated ids are rows of their own; a null id is never the
@@ -244,17 +255,11 @@ def link_documents(rows: DataFrame) -> DataFrame:
                                              F.approx_count_distinct("root").alias("parts"))
              .where("r <> s").select("signature", (F.col("parts") > COMMON).alias("common")))
     open_ = written(placed.where("set_id <> a").join(split, "signature"), "open")
-    # A shared passage makes some signatures common. A set passes over those
-    # if most of its signatures are rare: a partner shares many of them, too.
-    heavy = (open_.where("common").groupBy("set_id").agg(F.count("*").alias("many"))
-             .join(sets.select("set_id", "signatures"), "set_id").where("many * 2 > signatures")
-             .select("set_id").distinct())
-    open_ = open_.where("not common").unionByName(
-        open_.where("common").join(heavy, "set_id", "left_semi").select(*open_.columns))
-    others = open_.select("signature", F.col("set_id").alias("b"), F.col("root").alias("other"))
-    more = written(verified(
-        open_.join(others, "signature").where("set_id < b and root <> other")
-        .select(F.col("set_id").alias("a"), "b").distinct(), sets), "links")
+    others = open_.where("not common").select("signature", F.col("set_id").alias("b"), F.col("root").alias("other"))
+    rare = (open_.where("not common").join(others, "signature").where("set_id < b and root <> other")
+            .select(F.col("set_id").alias("a"), "b"))
+    crowded = written(open_.where("common").select("set_id", "root").distinct(), "crowded")
+    more = written(verified(rare.unionByName(sharing_rare_shingles(crowded, sets)).distinct(), sets), "links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
