@@ -33,6 +33,20 @@ def test_incremental_ingest_any_run_boundaries(spark, sf0001, scratch_dir):
     assert progress == expected
 
 
+def test_ingested_offsets_are_skipped_in_the_scan(spark, scratch_dir):
+    rows = [("a", 0, 1), ("a", 0, 5), ("a", 1, 1), ("b", 0, 1), (None, 0, 1), ("a", None, 1), ("a", 0, None)]
+    spark.createDataFrame(rows, "topic string, partition int, offset bigint").write.parquet(f"{scratch_dir}/log")
+    progress = spark.createDataFrame([("a", 0, 5), (None, 0, 9)], "topic string, partition int, next_offset bigint")
+    fresh = ingest.not_yet_ingested(spark.read.parquet(f"{scratch_dir}/log"), progress)
+    assert {tuple(r) for r in fresh.collect()} == {rows[1], *rows[2:6]}
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = fresh.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(offset,5)" in plan.split("PushedFilters")[1]
+
+
 def test_merge_batches_equal_snapshot_and_reapply_is_noop(spark, sf0001, scratch_dir):
     cl = employees.changelog(spark, sf0001, distinct=False)
     cuts = [0, 40, 41, 200, 10**9]

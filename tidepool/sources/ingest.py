@@ -52,22 +52,30 @@ def ingested(spark: SparkSession, target_dir: str, state_dir: str) -> DataFrame
     return spark.read.parquet(target_dir).where(F.col("run") <= version).drop("run")
 
 
+def not_yet_ingested(source: DataFrame, progress: DataFrame) -> DataFrame:
+    """The records at or after each partition's next offset; all of partitions without one.
+
+    The offsets, one per topic partition, become plain comparisons that Spark
+    pushes into the scan, so files and row groups read before are skipped.
+    """
+    for topic, partition, offset in progress.select("topic", "partition", "next_offset").collect():
+        if topic is not None and partition is not None:
+            source = source.where(F.col("topic").isNull() | F.col("partition").isNull()
+                                  | (F.col("topic") != topic) | (F.col("partition") != partition)
+                                  | (F.col("offset") >= offset))
+    return source
+
+
 def ingest_run(spark: SparkSession, source: DataFrame, target_dir: str, state_dir: str,
                record_id: Sequence[str] = ("topic", "partition", "offset")) -> bool:
     """Append the records after each partition's committed offset; commit progress.
 
-    Returns whether anything new was committed.  The offsets filter joins
-    the small progress table (one row per topic-partition), which adaptive
-    execution broadcasts when it is small.
+    Returns whether anything new was committed.
     """
     previous = _read_or_none(spark, f"{state_dir}/progress", PROGRESS_SCHEMA)
     version = _latest_version(previous) + 1
     progress = committed_progress(spark, state_dir)
-    fresh = (source.join(progress, ["topic", "partition"], "left")
-                   .where(F.col("next_offset").isNull()
-                          | (F.col("offset") >= F.col("next_offset")))
-                   .drop("next_offset")
-                   .dropDuplicates(list(record_id)))
+    fresh = not_yet_ingested(source, progress).dropDuplicates(list(record_id))
     run_path = f"{target_dir}/run={version}"
     fresh.write.mode("overwrite").parquet(run_path)
     written = spark.read.parquet(run_path)
