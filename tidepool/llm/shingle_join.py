@@ -21,6 +21,8 @@ LEAST_PROBES = 36
 SUBSETS = 200
 # A signature found in more components than this is common.
 COMMON = 16
+# 64-bit words of the bitmap that rules out pairs before their sets are read.
+BITMAP_WORDS = 8
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 # Upper sizes of the size bands: partners of a set lie in its own band or one beside it.
@@ -199,26 +201,38 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def sharing_rare_shingles(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of ``crowded (set_id, root)`` with different roots that may be similar enough.
 
-    Two sets at similarity 0.75 share three quarters of either. With all
-    shingles in one order, they then share one of the first
-    ``size - ceil(0.75 * size) + 1`` of each. Rare shingles come first in the
-    order, so sets that have only a passage in common don't meet, and no
-    link is missed. Shingles of one set only need no row: they come first
-    and match nothing.
+    Two sets of n and m shingles at similarity 0.75 share at least
+    ``3 / 7 * (n + m)``, so three quarters of either. With all shingles in one
+    order, they then share one of the first ``n - ceil(0.75 * n) + 1`` of each,
+    and as many as they must share stand from there on. Rare shingles come
+    first in the order, so sets that have only a passage in common don't meet.
+    Shingles of one set only need no row: they come first and match nothing.
+
+    Sets that do meet are compared by a bitmap in which each shingle flips one
+    bit: bitmaps differ in no more bits than their sets do in shingles. The
+    join thus puts out few pairs but links, and no link is missed.
     """
     rows = sets.join(crowded, "set_id").select(
         "set_id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
+    flips = [F.expr(f"bit_xor(if(shiftright(shingle, 6) % {BITMAP_WORDS} = {i}, "
+                    "shiftleft(1L, cast(shingle & 63 as int)), 0L))") for i in range(BITMAP_WORDS)]
     first = (rows.join(shared, "shingle").groupBy("set_id", "root", "n")
-             .agg(F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("known"))
-             .withColumn("spare", F.size("known") - F.ceil(F.col("n") * 3 / 4).cast("int") + 1)
+             .agg(F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("order"),
+                  F.struct(*[flip.alias(f"w{i}") for i, flip in enumerate(flips)]).alias("bits"))
+             .withColumn("known", F.size("order"))
+             .withColumn("spare", F.col("known") - F.ceil(F.col("n") * 3 / 4).cast("int") + 1)
              .where("spare > 0")
-             .select("set_id", "root", "n", F.explode(F.slice("known", F.lit(1), F.col("spare"))).alias("one")))
-    first = written(first.select("set_id", "root", "n", "one.shingle"), "rare-shingles")
-    others = first.select("shingle", F.col("set_id").alias("b"), F.col("root").alias("other"), F.col("n").alias("m"))
-    return (first.join(others, "shingle")
-            .where("set_id < b and root <> other and n * 4 >= m * 3 and m * 4 >= n * 3")
-            .select(F.col("set_id").alias("a"), "b"))
+             .select("set_id", "root", "n", "known", "bits",
+                     F.posexplode(F.slice("order", F.lit(1), F.col("spare"))).alias("at", "one")))
+    first = written(first.select("set_id", "root", "n", "known", "bits", (F.col("known") - F.col("at")).alias("rest"),
+                                 "one.shingle"), "rare-shingles")
+    differing = " + ".join(f"bit_count(x.bits.w{i} ^ y.bits.w{i})" for i in range(BITMAP_WORDS))
+    return (first.alias("x").join(first.alias("y"), F.expr(
+        "x.shingle = y.shingle and x.set_id < y.set_id and x.root <> y.root"
+        " and 7 * least(x.rest, y.rest) >= 3 * (x.n + y.n)"
+        f" and 7 * (x.known + y.known - ({differing})) >= 6 * (x.n + y.n)"))
+        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
 
 
 def link_documents(rows: DataFrame) -> DataFrame:
