@@ -100,13 +100,12 @@ def test_partition_rule_and_folders(spark, scratch_dir):
 
 def test_retail_fan_out_writes_masked_outputs(spark, sf0001, scratch_dir):
     paths = retail.publish_all(spark, sf0001, scratch_dir, span=64)
-    assert set(paths) == {"purchases", "patterns", "rewards", "large_purchases",
+    assert set(paths) == {"purchases", "patterns", "rewards", "reward_totals", "large_purchases",
                           "department_coffee", "department_electic"}
     stored = spark.read.parquet(paths["purchases"])
     assert stored.where(~F.col("creditCardNumber").startswith("XXXX-XXXX-XXXX-")).count() == 0
-    rewards = spark.read.parquet(paths["rewards"])
-    expected = retail.retail_reward_totals(spark, sf0001)
-    assert_same_frames(rewards, expected)
+    assert_same_frames(spark.read.parquet(paths["rewards"]), retail.retail_rewards(spark, sf0001))
+    assert_same_frames(spark.read.parquet(paths["reward_totals"]), retail.retail_reward_totals(spark, sf0001))
 
 
 def test_survey_statistics_on_worked_case(spark):

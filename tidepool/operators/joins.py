@@ -24,39 +24,28 @@ _TB = "_time_bucket"
 
 def interval_join(left: DataFrame, right: DataFrame, key: str,
                   left_time: str, right_time: str, within_seconds: int,
-                  how: str = "inner", left_id: str | None = None) -> DataFrame:
+                  how: str = "inner") -> DataFrame:
     """Rows of ``left`` and ``right`` with equal ``key`` and times within the bound.
 
     Both ends of the bound are inclusive, at microsecond precision.  Each
-    left row is offered to its own and the two neighbouring time buckets of
-    the right side, so every matching pair meets exactly once.  ``how`` is
-    ``inner`` or ``left``; with ``left`` every unmatched left row appears
-    once with null right columns (``left_id`` names a unique left column).
-    Column names of the two sides must
-    differ except for ``key``.
+    left row stays in its own time bucket and each right row is offered to
+    its own and the two neighbouring ones, so every matching pair meets
+    exactly once in a single join.  ``how`` is ``inner`` or ``left``; with
+    ``left`` every unmatched left row appears once with null right columns.
+    Column names of the two sides must differ except for ``key``.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     width = within_seconds * 1_000_000
-    lt = F.unix_micros(F.col(left_time))
-    probes = left.withColumn(
-        _TB, F.explode(F.sequence(F.floor(lt / width) - 1, F.floor(lt / width) + 1)))
-    builds = right.withColumn(_TB, F.floor(F.unix_micros(F.col(right_time)) / width))
+    probes = left.withColumn(_TB, F.floor(F.unix_micros(F.col(left_time)) / width))
+    near = F.floor(F.unix_micros(F.col(right_time)) / width)
+    builds = right.withColumn(_TB, F.explode(F.sequence(near - 1, near + 1)))
     cond = ((probes[key] == builds[key]) & (probes[_TB] == builds[_TB])
             & (F.abs(F.unix_micros(probes[left_time])
                      - F.unix_micros(builds[right_time])) <= width))
-    right_cols = [c for c in right.columns if c != key]
-    pairs = probes.join(builds, cond, "inner").select(
+    return probes.join(builds, cond, how).select(
         probes[key].alias(key), *[probes[c] for c in left.columns if c != key],
-        *[builds[c] for c in right_cols])
-    if how == "inner":
-        return pairs
-    if how != "left":
-        raise ValueError("how must be 'inner' or 'left'")
-    if left_id is None:
-        raise ValueError("a left join needs left_id, a unique left column")
-    unmatched = left.join(pairs.select(left_id), on=left_id, how="left_anti")
-    for c in right_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return pairs.unionByName(unmatched)
+        *[builds[c] for c in right.columns if c != key])
 
 
 def as_of_join(events: DataFrame, table_changes: DataFrame, key: str, time: str,

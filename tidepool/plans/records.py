@@ -96,14 +96,24 @@ def json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded_shots(spark, tables_dir).drop("value")
 
 
+def decoded_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase records decoded, with the raw value; ISO or epoch-millisecond dates accepted."""
+    return _topic(spark, tables_dir, "transactions", TRANSACTION_FIELDS)
+
+
 def raw_transactions_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchase records decoded; ISO or epoch-millisecond dates accepted."""
-    return _topic(spark, tables_dir, "transactions", TRANSACTION_FIELDS).drop("value")
+    """Purchase records decoded into typed rows with a status."""
+    return decoded_transactions(spark, tables_dir).drop("value")
+
+
+def decoded_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee records decoded, with the raw value."""
+    return _topic(spark, tables_dir, "employees", EMPLOYEE_FIELDS)
 
 
 def raw_employee_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee records decoded into a changelog with deletes."""
-    return _topic(spark, tables_dir, "employees", EMPLOYEE_FIELDS).drop("value")
+    return decoded_employees(spark, tables_dir).drop("value")
 
 
 def quarantine(decoded_df: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Retail purchase jobs over the ``purchase_log``.
 
 Every output is derived from *masked* purchases: the card number keeps
-only its last four characters.  The fan-out job writes all outputs from
-one masked, persisted read.
+only its last four characters.  The fan-out job writes the masked
+purchases and derives all other outputs from that table.
 """
 
 from __future__ import annotations
@@ -156,28 +156,27 @@ def publish_all(spark: SparkSession, tables_dir: str, out_dir: str,
                 span: int = scan.OFFSET_BUCKET) -> dict[str, str]:
     """Fan the masked purchase stream out to every retail output.
 
-    One masked read is persisted and feeds the purchase store, patterns,
-    rewards with running totals, large purchases and the two department
-    routes.  Each output is overwritten as a whole, so a retried run
-    leaves no duplicates.  The unmasked card never reaches an output.
+    The masked purchases are written first. Patterns, rewards, running
+    reward totals, large purchases and the two department routes read that
+    table, each only the columns it needs.  Each output is overwritten as a
+    whole, so a retried run leaves no duplicates.  The unmasked card never
+    reaches an output.
     """
-    stream = masked(purchases(spark, tables_dir)).persist()
-    try:
-        outputs = {
-            "purchases": stream,
-            "patterns": patterns(stream),
-            "rewards": reward_totals(stream, span),
-            "large_purchases": large_purchases(stream),
-        }
-        routes = department_routes(stream)
-        for name in ROUTED_DEPARTMENTS:
-            outputs[f"department_{name}"] = routes.where(F.col("route") == name)
-        paths = {}
-        for name, df in outputs.items():
-            paths[name] = sinks.write_table(df, f"{out_dir}/{name}")
-        return paths
-    finally:
-        stream.unpersist()
+    stream = masked(purchases(spark, tables_dir))
+    paths = {"purchases": sinks.write_table(stream, f"{out_dir}/purchases")}
+    stored = spark.read.schema(stream.schema).parquet(paths["purchases"])
+    outputs = {
+        "patterns": patterns(stored),
+        "rewards": rewards(stored),
+        "reward_totals": reward_totals(stored, span),
+        "large_purchases": large_purchases(stored),
+    }
+    routes = department_routes(stored)
+    for name in ROUTED_DEPARTMENTS:
+        outputs[f"department_{name}"] = routes.where(F.col("route") == name)
+    for name, df in outputs.items():
+        paths[name] = sinks.write_table(df, f"{out_dir}/{name}")
+    return paths
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

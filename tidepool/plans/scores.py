@@ -38,7 +38,11 @@ def player_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shot_json_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoreboard over raw JSON shot records, decoded end to end."""
     from tidepool.plans import records
-    decoded = records.decoded_shots(spark, tables_dir)
+    return json_scoreboard(records.decoded_shots(spark, tables_dir))
+
+
+def json_scoreboard(decoded: DataFrame) -> DataFrame:
+    """Scoreboard rows from decoded shot records; only those with status ok count."""
     shots = (decoded.where((F.col("status") == "ok") & F.col("key").isNotNull())
              .select(F.col("key").alias("playerName"), "partition", "offset",
                      F.col("score")))

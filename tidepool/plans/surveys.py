@@ -107,5 +107,5 @@ def publish_submissions(spark: SparkSession, tables_dir: str, out_dir: str) -> d
     ok = checked.where(F.col("status") == "ok").drop("payload", "status")
     rejected = checked.where(F.col("status") == "rejected").select(
         "submission_id", "template_id", "payload")
-    return {"submissions": write_table(ok, f"{out_dir}/submissions", partition_by=["template_id"]),
+    return {"submissions": write_table(ok, f"{out_dir}/submissions"),
             "quarantine": write_table(rejected, f"{out_dir}/quarantine")}

@@ -313,10 +313,7 @@ def sink_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from tidepool.session import run_folder
     from tidepool.sources.sinks import write_table
-    path = run_folder(spark, "sink_records")
-    records_df = count_records(word_count(spark, tables_dir))
-    for _ in range(2):
-        write_table(records_df, path)
+    path = write_table(count_records(word_count(spark, tables_dir)), run_folder(spark, "sink_records"))
     return spark.read.schema("key binary, value binary").parquet(path)
 
 

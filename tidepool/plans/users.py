@@ -84,7 +84,7 @@ def pair_changes(names: DataFrame, addresses: DataFrame, how: str = "inner",
                              F.col("log_time").alias("right_time"),
                              F.col("value").alias("address"))
     pairs = joins.interval_join(left, right, "userKey", "left_time", "right_time",
-                                within_seconds, how=how, left_id="left_offset")
+                                within_seconds, how=how)
     value = F.concat(F.col("name"), F.lit(" "), or_null_text(F.col("address")))
     return pairs.select("userKey", "left_offset", "right_offset", value.alias("value"))
 
