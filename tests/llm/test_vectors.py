@@ -47,6 +47,18 @@ def test_groups_match_a_full_scan(table, shard):
     assert found == {i: expected.get(i, (0, i)) for i, *_ in vectors()}
 
 
+@pytest.mark.parametrize("shard", [30, 8192])
+def test_links_between_two_tight_groups_are_found(spark, shard):
+    rng = np.random.default_rng(5)
+    centres = np.zeros((2, 24))
+    centres[:, 0] = 1, 0.95
+    centres[1, 1] = (1 - 0.95**2) ** 0.5
+    x = np.repeat(centres, 40, axis=0) + rng.normal(scale=1e-4, size=(80, 24))
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA)
+    found = vector_dedup.near_duplicates(rows, shard=shard).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(79, 0)} and len(found) == 80
+
+
 def test_search_finds_nearly_all_neighbours(table):
     ids, x, _ = valid()
     found: dict = {}

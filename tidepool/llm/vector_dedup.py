@@ -1,10 +1,7 @@
-"""Near-duplicate vectors by small-world graphs, one per shard."""
+"""Near-duplicate vectors by full scans, shard against shard."""
 
 from __future__ import annotations
 
-import heapq
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,104 +14,7 @@ from tidepool.llm.vectors import common_dimension, embeddings, matrix, usable
 
 LEAST_COSINE = 0.93
 SHARD = 8192
-LINKS = 10
-BEAM = 24
-AUDITS = 64
-AUDIT_RECALL = 0.99
-COUNT_BLOCK = 256
-
-
-class SmallWorld:
-    """A hierarchical navigable small-world graph over unit vectors."""
-
-    def __init__(self, vectors: np.ndarray, beam: int = BEAM):
-        self.vectors = vectors.astype(np.float32)
-        n = len(vectors)
-        self.seen = np.zeros(n, dtype=np.int64)
-        self.turn = 0
-        levels = (-np.log(1 - np.random.default_rng(n).random(n)) / math.log(LINKS)).astype(int)
-        self.layers = [np.full((n, 2 * LINKS if level == 0 else LINKS), -1, dtype=np.int32)
-                       for level in range(levels.max() + 1)]
-        self.entry, self.top = 0, levels[0]
-        for node in range(1, n):
-            self._insert(node, levels[node], beam)
-
-    def search(self, vector: np.ndarray, beam: int, layer: int, start: list[tuple[float, int]]):
-        """The ``beam`` nearest nodes found from ``start``, as (cosine, node), nearest first."""
-        self.turn += 1
-        links, seen, turn = self.layers[layer], self.seen, self.turn
-        best = list(start)
-        heapq.heapify(best)
-        ahead = [(-c, node) for c, node in start]
-        heapq.heapify(ahead)
-        for _, node in start:
-            seen[node] = turn
-        while ahead:
-            cosine, node = heapq.heappop(ahead)
-            if -cosine < best[0][0] and len(best) >= beam:
-                break
-            near = links[node]
-            near = near[near >= 0]
-            near = near[seen[near] != turn]
-            if not len(near):
-                continue
-            seen[near] = turn
-            cosines = self.vectors[near] @ vector
-            if len(best) >= beam:
-                good = cosines > best[0][0]
-                near, cosines = near[good], cosines[good]
-            for c, other in zip(cosines.tolist(), near.tolist()):
-                if len(best) < beam:
-                    heapq.heappush(best, (c, other))
-                elif c > best[0][0]:
-                    heapq.heapreplace(best, (c, other))
-                else:
-                    continue
-                heapq.heappush(ahead, (-c, other))
-        return sorted(best, reverse=True)
-
-    def descend(self, vector: np.ndarray, layer: int) -> list[tuple[float, int]]:
-        found = [(float(self.vectors[self.entry] @ vector), self.entry)]
-        for above in range(self.top, layer, -1):
-            found = self.search(vector, 1, above, found)
-        return found
-
-    def nearest(self, vector: np.ndarray, beam: int) -> list[tuple[float, int]]:
-        return self.search(vector, beam, 0, self.descend(vector, 0))
-
-    def _spread(self, found: list[tuple[float, int]], most: int) -> list[int]:
-        """Near nodes in different directions, so that a dense group keeps links to the rest."""
-        nodes = np.array([node for _, node in found])
-        among = self.vectors[nodes] @ self.vectors[nodes].T
-        kept: list[int] = []
-        for i, (cosine, _) in enumerate(found):
-            if len(kept) == most:
-                break
-            if not kept or among[i, kept].max() < cosine:
-                kept.append(i)
-        return nodes[kept].tolist()
-
-    def _insert(self, node: int, level: int, beam: int) -> None:
-        vector = self.vectors[node]
-        found = self.descend(vector, min(level, self.top))
-        for layer in range(min(level, self.top), -1, -1):
-            found = self.search(vector, beam, layer, found)
-            links = self.layers[layer]
-            own = self._spread(found, LINKS)
-            links[node, :len(own)] = own
-            for other in own:
-                free = np.flatnonzero(links[other] < 0)
-                if len(free):
-                    links[other, free[0]] = node
-                    continue
-                theirs = np.append(links[other], node)
-                cosines = self.vectors[theirs] @ self.vectors[other]
-                order = np.argsort(-cosines)
-                kept = self._spread(list(zip(cosines[order].tolist(), theirs[order].tolist())), links.shape[1])
-                links[other] = -1
-                links[other, :len(kept)] = kept
-        if level > self.top:
-            self.entry, self.top = node, level
+SCAN_BLOCK = 256
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -123,32 +23,31 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def shard_links(base: np.ndarray, asked: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Pairs (asked, base) with a cosine of at least ``least``, found through a graph over ``base``.
+def scan(x: np.ndarray, y: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links by a full scan: ``(counts, groups)`` for the rows of ``x``, then those of ``y``.
 
-    The beam widens until, for a sample of queries, the graph finds the
-    nearest linked vector wherever a full scan does. Up to a beam of links
-    is returned per vector: enough to join groups, not all pairs.
+    Unit vectors of ``x`` are held against those of ``y``, or against each
+    other without one. ``groups`` holds the first row that each row is joined
+    to by links, so thousands of copies give a row each and not all pairs.
     """
-    graph = SmallWorld(base)
-    beam = BEAM
-    sample = np.random.default_rng(11).permutation(len(asked))[:AUDITS]
-    same = asked is base
-    truth = asked[sample] @ base.T
-    if same:
-        truth[np.arange(len(sample)), sample] = -1
-    linked = truth.max(axis=1) >= least
-    while beam < len(base) and linked.any():
-        hits = [any(c >= least - 1e-6 and not (same and node == q) for c, node in graph.nearest(
-            asked[q].astype(np.float32), beam)) for q in sample[linked]]
-        if np.mean(hits) >= AUDIT_RECALL:
-            break
-        beam *= 2
-    found = []
-    for q, vector in enumerate(asked.astype(np.float32)):
-        near = [node for c, node in graph.nearest(vector, beam) if c >= least - 1e-5 and not (same and node == q)]
-        found += [(q, node) for node, c in zip(near, base[near] @ asked[q]) if c >= least]
-    return found
+    n = len(x) + (0 if y is None else len(y))
+    counts, groups = np.zeros(n, dtype=np.int64), np.arange(n)
+    for start in range(0, len(x), SCAN_BLOCK):
+        block = x[start:start + SCAN_BLOCK]
+        first, others = (start, x[start:]) if y is None else (len(x), y)
+        near = block @ others.T >= least
+        if y is None:
+            near = np.triu(near, 1)
+        counts[start:start + len(block)] += near.sum(axis=1)
+        counts[first:first + len(others)] += near.sum(axis=0)
+        for i in np.flatnonzero(near.any(axis=1)):
+            met = groups[first + np.flatnonzero(near[i])]
+            if (met != groups[start + i]).any():
+                joined = np.append(met, groups[start + i])
+                now = np.arange(n)
+                now[joined] = joined.min()
+                groups = now[groups]
+    return counts, groups
 
 
 def sides(group: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -162,11 +61,11 @@ def near_duplicates(rows: DataFrame, least: float = LEAST_COSINE, shard: int = S
 
     Vectors link when their labels are equal and their cosine is at least
     ``least``. A label's vectors are dealt into shards of about ``shard``
-    rows; each has its own graph, and every shard of the label is asked for
-    every vector's neighbours. Found links are verified in double precision and joined
-    into components; within each component, links are then counted in
-    blocks, so groups of thousands of copies are counted whole without
-    listing their pairs. ``kept`` marks the smallest id of each component.
+    rows, and every two shards of the label meet in one task that compares all
+    their vectors in double precision, so no link is missed. A task returns
+    each linked vector once, with its count of links and its group there, so
+    groups of thousands of copies are counted whole without listing their
+    pairs. ``kept`` marks the smallest id of each component.
 
     Vectors that are null, all zero, of another length than most, hold null
     or non-finite components or have no label link with nothing. Rows that
@@ -178,7 +77,7 @@ def near_duplicates(rows: DataFrame, least: float = LEAST_COSINE, shard: int = S
     shards = valid.groupBy("label").agg(F.ceil(F.count("*") / shard).cast("int").alias("_shards"))
     dealt = valid.join(shards, "label").withColumn(
         "_shard", (random_key("_row", seed=12) % F.col("_shards")).cast("int"))
-    # Each pair of shards meets once: the smaller one's graph answers the other.
+    # Each pair of shards meets once, at the smaller one.
     base = dealt.select("_row", "embedding", "label", F.lit(False).alias("_asks"), F.col("_shard").alias("_base"),
                         F.explode(F.sequence("_shard", F.col("_shards") - 1)).alias("_asked"))
     asked = dealt.where("_shard > 0").select(
@@ -187,46 +86,21 @@ def near_duplicates(rows: DataFrame, least: float = LEAST_COSINE, shard: int = S
         F.col("_shard").alias("_asked"))
 
     def link(group: pa.Table) -> pa.Table:
-        left, right = sides(group)
-        pairs = []
-        if left.num_rows:
-            vectors = unit(matrix(left.column("embedding"), dimension))
-            rows_, theirs = left.column("_row").to_numpy(), left.column("_row").to_numpy()
-            other = vectors
-            if right.num_rows:
-                other, theirs = unit(matrix(right.column("embedding"), dimension)), right.column("_row").to_numpy()
-            pairs = shard_links(vectors, other, least)
-        a, b = (np.array(x, dtype=np.int64) for x in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
-        return pa.table({"a": theirs[a] if pairs else a, "b": rows_[b] if pairs else b})
-
-    keys = ["label", "_base", "_asked"]
-    links = base.unionByName(asked).groupBy(*keys).applyInArrow(link, "a long, b long")
-    roots = written(components(links), "roots")
-
-    # Count links within components, block against block.
-    members = valid.join(roots, F.col("_row") == F.col("node")).select("_row", "embedding", "root")
-    blocks = roots.groupBy("root").agg(F.ceil(F.count("*") / COUNT_BLOCK).cast("int").alias("_blocks"))
-    members = written(members.join(blocks, "root").withColumn(
-        "_block", (random_key("_row", seed=13) % F.col("_blocks")).cast("int")), "members")
-    every = F.sequence(F.lit(0), F.col("_blocks") - 1)
-    own = members.select("root", "_row", "embedding", F.lit(False).alias("_asks"),
-                         F.col("_block").alias("_own"), F.explode(every).alias("_other"))
-    others = members.select("root", "_row", "embedding", F.lit(True).alias("_asks"),
-                            F.explode(every).alias("_own"), F.col("_block").alias("_other"))
-
-    def count(group: pa.Table) -> pa.Table:
-        left, right = sides(group)
-        ids = left.column("_row").to_numpy()
-        linked = np.zeros(len(ids), dtype=np.int64)
-        if left.num_rows and right.num_rows:
-            near = unit(matrix(left.column("embedding"), dimension)) @ unit(
-                matrix(right.column("embedding"), dimension)).T >= least
-            linked = (near & (ids[:, None] != right.column("_row").to_numpy())).sum(axis=1)
-        return pa.table({"_row": ids, "n": linked})
-
-    keys = ["root", "_own", "_other"]
-    counted = (own.unionByName(others).groupBy(*keys).applyInArrow(count, "_row long, n long")
-               .groupBy("_row").agg(F.sum("n").alias("n_links")))
+        parts = [part for part in sides(group) if part.num_rows]
+        ids = np.concatenate([part.column("_row").to_numpy() for part in parts])
+        vectors = [unit(matrix(part.column("embedding"), dimension)) for part in parts]
+        # A shard without vectors leaves nothing to compare with.
+        alone = len(parts) == 1
+        if alone and group.column("_base")[0] != group.column("_asked")[0]:
+            ids, vectors = ids[:0], [vectors[0][:0]]
+        counts, groups = scan(vectors[0], None if alone else vectors[1], least)
+        linked = counts > 0
+        return pa.table({"a": ids[linked], "b": ids[groups[linked]], "n": counts[linked]})
+
+    links = written(base.unionByName(asked).groupBy("label", "_base", "_asked")
+                    .applyInArrow(link, "a long, b long, n long"), "found")
+    roots = written(components(links.select("a", "b")), "roots")
+    counted = links.groupBy(F.col("a").alias("_row")).agg(F.sum("n").alias("n_links"))
     placed = valid.select("_row", "vec_id").join(roots, F.col("_row") == F.col("node")).join(counted, "_row")
     smallest = placed.groupBy("root").agg(F.min("vec_id").alias("component_id"))
     linked = placed.join(smallest, "root").groupBy("vec_id").agg(
