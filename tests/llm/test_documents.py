@@ -115,7 +115,17 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert len(texts) == len(rows)
     assert texts[3] == "own text of page 3 is long enough\n\nlast words 3"
     assert texts[105] == "the same page\ncopied everywhere"
-    assert texts[200] is None and texts[201] == "" and texts[202] == "Subscribe now"
+    assert texts[200] is None and texts[201] == "" and texts[202] == ""
+
+
+def test_boilerplate_goes_whatever_its_share(spark):
+    menu = "\n".join(f"a long line of the menu, number {i}" for i in range(9))
+    rows = [(i, f"{menu}\nown {i}", f"site{i % 9}") for i in range(20)]
+    # A page copied as a whole loses the menu, but not its own line.
+    rows += [(100 + i, f"{menu}\nthe copied page", f"site{i % 9}") for i in range(20)]
+    found = lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert {(r["doc_id"], r["text"], r["n_removed"]) for r in found.collect()} == {
+        (i, f"own {i}" if i < 100 else "the copied page", 9) for i, *_ in rows}
 
 
 def test_lines_near_the_threshold_are_counted_exactly(spark):

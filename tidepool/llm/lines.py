@@ -11,7 +11,6 @@ MIN_SITES = 8
 SKETCH_BITS = 10
 # Three standard errors of a sketch with 2**SKETCH_BITS registers.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
-MAX_REMOVED_SHARE = 0.5
 
 
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -32,36 +31,46 @@ def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return sure.unionByName(exact)
 
 
-def remove_boilerplate(rows: DataFrame, min_sites: int = MIN_SITES,
-                       max_removed_share: float = MAX_REMOVED_SHARE) -> DataFrame:
+def remove_boilerplate(rows: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Drop cross-site boilerplate lines from ``text`` and add ``n_lines`` and ``n_removed``.
 
     A line is what stands between line feeds, compared without spaces around
     it; blank lines stay. A line is boilerplate if it stands on at least
-    ``min_sites`` distinct values of ``source``. A document that would lose
-    more than ``max_removed_share`` of its characters is a copy of another
-    rather than a page with boilerplate; it stays whole, for a
-    near-duplicate step to judge. All rows and other columns are kept; a
+    ``min_sites`` distinct values of ``source``, and goes whatever its share
+    of the document. A page that is copied as a whole to many sites spreads
+    its own lines as well: documents whose full text stands elsewhere too
+    lose only lines that also stand in ``min_sites`` different texts, and a
+    near-duplicate step judges the rest. All rows and other columns are kept; a
     null text stays null. Repeated rows are treated alike.
     """
     text = F.coalesce("text", F.lit(""))
     cut = F.split(text, "\n")
-    lines = (rows.select(F.xxhash64("doc_id", "text").alias("_doc"), F.col("source").alias("site"),
-                         F.posexplode(F.transform(cut, F.trim)).alias("_at", "_line"))
-             .select("_doc", "site", "_at", F.xxhash64("_line").alias("line"),
-                     F.length("_line").alias("_size")))
+    lines = (rows.select(F.xxhash64("doc_id", "text").alias("_doc"), F.xxhash64("text").alias("_text"),
+                         F.col("source").alias("site"), F.posexplode(F.transform(cut, lambda line: F.trim(line))).alias("_at", "_line"))
+             .select("_doc", "_text", "site", "_at", F.xxhash64("_line").alias("line"),
+                     (F.col("_line") != "").alias("_filled")))
     lines = written(lines.distinct(), "lines")
-    filled = lines.where("_size > 0")
-    spread = spread_lines(filled.select("line", "site"), min_sites).withColumn("_spread", F.lit(True))
+    filled = lines.where("_filled")
+    spread = written(spread_lines(filled.select("line", "site"), min_sites), "spread-lines")
+    common = spread_lines(filled.join(spread, "line", "left_semi").select("line", F.col("_text").alias("site")),
+                          min_sites).withColumn("_common", F.lit(2))
+    # 1: on many sites; 2: in many texts as well.
+    spread = spread.join(common, "line", "left").select("line", F.coalesce("_common", F.lit(1)).alias("_spread"))
     # Blank lines skip the join: they would all meet in one task.
     flagged = filled.join(spread, "line", "left").select(
-        "_doc", "_at", "_size", F.coalesce("_spread", F.lit(False)).alias("_spread")).unionByName(
-        lines.where("_size = 0").select("_doc", "_at", "_size", F.lit(False).alias("_spread")))
-    lost = F.sum(F.when(F.col("_spread"), F.col("_size")).otherwise(0))
-    judged = (flagged.groupBy("_doc")
-              .agg(lost.alias("_lost"), F.sum("_size").alias("_all"),
-                   F.array_sort(F.collect_list(F.struct("_at", "_spread")))["_spread"].alias("_drop"))
-              .where((F.col("_lost") > 0) & (F.col("_lost") <= max_removed_share * F.col("_all"))))
+        "_doc", "_at", F.coalesce("_spread", F.lit(0)).alias("_spread")).unionByName(
+        lines.where("not _filled").select("_doc", "_at", F.lit(0).alias("_spread")))
+    # Every document has a line 0.
+    places = lines.where("_at = 0").select("_doc", "_text", "site")
+    copied = places.groupBy("_text").agg(
+        (F.min("_doc") != F.max("_doc")).alias("_docs"), (F.min("site") != F.max("site")).alias("_sites")).where(
+        "_docs or _sites")
+    copies = places.join(copied, "_text", "left_semi").select("_doc", F.lit(1).alias("_copied")).distinct()
+    judged = (flagged.distinct().groupBy("_doc")
+              .agg(F.max("_spread").alias("_most"),
+                   F.array_sort(F.collect_list(F.struct("_at", "_spread")))["_spread"].alias("_flags"))
+              .where("_most > 0").join(copies, "_doc", "left")
+              .withColumn("_drop", F.transform("_flags", lambda f: f > F.coalesce("_copied", F.lit(0)))))
     marked = rows.withColumn("_doc", F.xxhash64("doc_id", "text")).join(
         judged.select("_doc", "_drop"), "_doc", "left")
     kept = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(
