@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.curriculum import mix_sources, word_count
 from tidepool.llm.lines import remove_boilerplate
-from tidepool.llm.packing import pack, tokenised
+from tidepool.llm.packing import pack_in_order, tokenised
 from tidepool.llm.shingle_join import link_documents
-from tidepool.llm.tables import written
+from tidepool.llm.tables import written, written_place
 from tidepool.llm.toxicity import without_toxic
 
 
@@ -53,8 +53,12 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of 4096 tokens."""
-    return pack(tokenised(docs))
+    """The pieces of all documents in sequences of 4096 tokens, numbered in training order.
+
+    ``docs`` must be read from Parquet: its written order is the training order.
+    """
+    placed = docs.select("doc_id", "text", written_place().alias("_place"))
+    return pack_in_order(tokenised(placed, also=("_place",)), "_place")
 
 
 STAGES = [

@@ -57,6 +57,29 @@ def test_packing_places_every_token_once(spark, docs):
     assert sum(filled) == sum(len(ids) // 4 * n for (_, ids), n in texts.items())
 
 
+def test_packing_keeps_the_written_order(spark, tmp_path):
+    import corpus_pipeline
+    # Later documents are longer, so readers take their files first. Each comes twice.
+    rows = [(i // 2, "word " * (20 + i // 20)) for i in range(12000)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartitionByRange(4, "doc_id").sortWithinPartitions(
+        "doc_id").write.parquet(f"{tmp_path}/docs")
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    sequences: dict = {}
+    for p in pieces:
+        sequences.setdefault(p["sequence_id"], []).append(p)
+    assert sorted(sequences) == list(range(len(sequences)))
+    assert sum(p["length"] for p in pieces) == sum(text.count("word") + 1 for _, text in rows)
+    latest = 0
+    for _, own in sorted(sequences.items()):
+        own.sort(key=lambda p: p["offset"])
+        assert [p["offset"] for p in own] == [sum(q["length"] for q in own[:i]) for i in range(len(own))]
+        assert sum(p["length"] for p in own) <= 4096
+        assert len({p["doc_id"] for p in own}) == len(own)
+        # A range holds 2048 rows of 1024 documents.
+        assert min(p["doc_id"] for p in own) > latest - 1024
+        latest = max(latest, *[p["doc_id"] for p in own])
+
+
 def test_repeated_strings_match_brute_force(docs):
     length = 60
     texts = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]

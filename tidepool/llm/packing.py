@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from tidepool.llm.texts import slices
 WINDOW = 4096
 CELLS = 64
 END_ID = 2
+# Rows of 2**RANGE_BITS consecutive places are packed together when order counts.
+RANGE_BITS = 11
 # Encoded words kept per worker process, by tokenizer.
 CACHED_WORDS = 400_000
 _encoded: dict[int, dict[str, bytes]] = {}
@@ -39,13 +42,15 @@ def simplified(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([!-/:-@\[-`{-~])", r"\1 \2")
 
 
-def tokenised(rows: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID) -> DataFrame:
+def tokenised(rows: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID,
+              also: tuple[str, ...] = ()) -> DataFrame:
     """``(doc_id, ids)`` per row: token ids as little-endian unsigned 32-bit bytes.
 
     The tokenizer must lower-case, drop white space and never join words
     across it or letters with punctuation. Each batch is then cut into words
     by Arrow and only distinct words not met before are encoded. ``end_id``
-    closes every document; a null text is empty.
+    closes every document; a null text is empty. Long columns named in ``also``
+    are carried along.
     """
     with open(tokenizer_file or default_tokenizer()) as f:
         model = f.read()
@@ -83,11 +88,14 @@ def tokenised(rows: DataFrame, tokenizer_file: str | None = None, end_id: int =
                 binary = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(per_row), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), binary.cast(pa.binary())], ["doc_id", "ids"])
+                    [part.column("doc_id"), binary.cast(pa.binary()), *map(part.column, also)],
+                    ["doc_id", "ids", *also])
 
-    return rows.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return rows.select("doc_id", "text", *also).mapInArrow(
+        encode, ", ".join(["doc_id long", "ids binary", *[f"{c} long" for c in also]]))
 
 
+@functools.cache
 def combinations(cells: int, depth: int = 4) -> np.ndarray:
     """Ways to fill a window of ``cells`` with at most ``depth`` lengths, as counts per length.
 
@@ -255,13 +263,105 @@ def pack(tokens: DataFrame, window: int = WINDOW, cells: int = CELLS) -> DataFra
                    (high - low).alias("length"), "sequence_id",
                    (F.col("filled") + low - F.col("at")).alias("offset")))
 
-    pieces = full.unionByName(whole).unionByName(cut)
+    return with_ids(full.unionByName(whole).unionByName(cut), tokens)
+
+
+def with_ids(pieces: DataFrame, tokens: DataFrame) -> DataFrame:
     return (pieces.join(tokens, "_row")
             .select("doc_id", "start", "length",
                     F.expr("substring(ids, cast(start * 4 + 1 as int), cast(length * 4 as int))").alias("ids"),
                     "doc_tokens", "sequence_id", "offset"))
 
 
+def pack_lengths(lengths: np.ndarray, window: int, cells: int) -> list[tuple[int, int, int, int, int]]:
+    """Pack documents of these lengths as `pack` does: ``(index, start, length, sequence, offset)``."""
+    pieces, count = [], 0
+    for i in np.flatnonzero(lengths >= window):
+        for n in range(lengths[i] // window):
+            pieces.append((i, n * window, window, count, 0))
+            count += 1
+    tails = lengths % window
+    ways, repeats = repeat_counts(np.bincount(tails[tails > 0], minlength=window), window, cells)
+    waiting: list[list[int]] = [[] for _ in range(cells + 1)]
+    for i in np.flatnonzero(tails)[::-1]:
+        waiting[-(-tails[i] // (window // cells))].append(i)
+    filled = [[waiting[c + 1].pop() for c in np.flatnonzero(ways[:, j]) for _ in range(int(ways[c, j]))]
+              for j in np.flatnonzero(repeats) for _ in range(repeats[j])]
+    loose = [i for own in waiting for i in own]
+    # Windows whose gaps the loose documents can't fill are taken apart.
+    rest = tails[loose].sum()
+    gaps = sum(window - tails[own].sum() for own in filled)
+    while filled and gaps > rest:
+        own = filled.pop()
+        loose += own
+        gaps -= window - tails[own].sum()
+        rest += tails[own].sum()
+    room = []
+    for own in filled:
+        used = 0
+        for i in own:
+            pieces.append((i, lengths[i] - tails[i], tails[i], count, used))
+            used += tails[i]
+        if used < window:
+            room.append((count, used))
+        count += 1
+    room.reverse()
+    for i in sorted(loose):
+        start = lengths[i] - tails[i]
+        while start < lengths[i]:
+            if not room:
+                room.append((count, 0))
+                count += 1
+            sequence, used = room.pop()
+            size = min(lengths[i] - start, window - used)
+            pieces.append((i, start, size, sequence, used))
+            start += size
+            if used + size < window:
+                room.append((sequence, used + size))
+    return pieces
+
+
+def pack_in_order(tokens: DataFrame, place: str, window: int = WINDOW, cells: int = CELLS,
+                  range_bits: int = RANGE_BITS) -> DataFrame:
+    """Like `pack`, with sequences numbered in the order of the long column ``place``.
+
+    Rows of ``2**range_bits`` consecutive places are packed together, and their
+    sequences follow those of all places before. Repeats of a document within
+    a range go to separate sequences, so each range ends with a short window
+    per repeat at most.
+    """
+    tokens = written(tokens.withColumns({
+        "_row": F.monotonically_increasing_id(), "_range": F.shiftright(place, range_bits),
+        "_same": F.xxhash64("doc_id", "ids"), "doc_tokens": (F.octet_length("ids") / 4).cast("long")}), "tokens")
+
+    def plan(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("_place", "ascending"), ("_row", "ascending")])
+        lengths, met = group.column("doc_tokens").to_numpy(), {}
+        turns = np.zeros(len(lengths), dtype=np.int64)
+        for i, same in enumerate(group.column("_same").to_pylist()):
+            turns[i] = met[same] = met.get(same, -1) + 1
+        found, first = [], 0
+        for turn in range(turns.max() + 1):
+            own = np.flatnonzero(turns == turn)
+            pieces = [(own[i], start, size, first + sequence, offset)
+                      for i, start, size, sequence, offset in pack_lengths(lengths[own], window, cells)]
+            first = max([first, *[p[3] + 1 for p in pieces]])
+            found += pieces
+        columns = np.array(found, dtype=np.int64).reshape(-1, 5).T
+        return pa.table({"_row": group.column("_row").to_numpy()[columns[0]],
+                         "_range": np.full(len(found), group.column("_range")[0].as_py()),
+                         "start": columns[1], "length": columns[2], "_sequence": columns[3], "offset": columns[4]})
+
+    pieces = written(
+        tokens.select("_row", "_range", F.col(place).alias("_place"), "_same", "doc_tokens").groupBy("_range")
+        .applyInArrow(plan, "_row long, _range long, start long, length long, _sequence long, offset long"), "pieces")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = pieces.groupBy("_range").agg((F.max("_sequence") + 1).alias("_count")).select(
+        "_range", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_first"))
+    return with_ids(pieces.join(firsts, "_range").select(
+        "_row", "start", "length", (F.col("_first") + F.col("_sequence")).alias("sequence_id"), "offset"), tokens)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document in packed sequences of 4096 tokens, with a checksum of its ids."""
     return pack(tokenised(documents(spark, tables_dir))).select(

@@ -24,6 +24,18 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def written_place() -> Column:
+    """Where a row stands in the order in which its Parquet folder was written.
+
+    Readers deal files out by size, so only the number of the part file and
+    the row's place in it keep a sorted table's order.
+    """
+    name = F.col("_metadata.file_name")
+    part, more = (F.coalesce(F.regexp_extract(name, pattern, 1).try_cast("long"), F.lit(0))
+                  for pattern in (r"^part-(\d+)", r"-c(\d+)\."))
+    return F.shiftleft(part, 44) + F.shiftleft(more, 32) + F.col("_metadata.row_index")
+
+
 def random_key(*columns: str | Column, seed: int = 0) -> Column:
     """A repeatable, uniformly spread 63-bit key of the columns."""
     return F.xxhash64(F.lit(seed), *columns).bitwiseAND(F.lit(2**63 - 1))
