@@ -102,6 +102,9 @@ def test_tree_scores_every_text(spark):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert r["base_score"] == pytest.approx(base)
         assert r["score"] < 0
+        # Words keep their share of the counts, whatever the tree makes of them.
+        if all(counts[w] for w in words):
+            assert r["score"] > sum(math.log10(suffix_tree.COUNT_SHARE * counts[w] / total) for w in words)
 
 
 def test_tree_gives_each_history_a_whole_distribution(spark):
@@ -110,12 +113,12 @@ def test_tree_gives_each_history_a_whole_distribution(spark):
     seen = suffix_tree.gather(rows).where(f"kind = {suffix_tree.WINDOWS}").select("key", "count")
     tree = suffix_tree.grow(seen)
     assert any(len(states) for _, _, states, _ in tree[1])
-    for history in (b" the ", b"og sa", b"zzzzz", b"\xff\xff\xff\xff\xff"):
+    for history in (b"t the ", b"dog sa", b"zzzzzz", b"\xff" * 6):
         # The nearest symbol stands highest.
         context = sum(c << (8 * (i + 1)) for i, c in enumerate(history))
         chances = 10 ** suffix_tree.log_chances(tree, context | np.arange(256))
         assert chances.sum() == pytest.approx(1)
-    at = sum(c << (8 * (i + 1)) for i, c in enumerate(b"e cat"))
+    at = sum(c << (8 * (i + 1)) for i, c in enumerate(b"he cat"))
     assert 10 ** suffix_tree.log_chances(tree, np.array([at | ord(" ")]))[0] > 0.9
 
 

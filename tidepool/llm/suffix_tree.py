@@ -4,6 +4,9 @@ A text is read as its lower-cased words, each with a space after it, and one
 end symbol. A state of the tree is a context of up to ``DEPTH`` symbols; it
 is kept where what follows differs enough from what follows its own shorter
 suffix. Each symbol is predicted by the longest state that its history ends in.
+
+The tree spells any word. A fixed share of a word's chance comes from how often
+training holds it, the rest from the tree.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from tidepool.llm.labels import in_fold
 from tidepool.llm.tables import documents, written
 from tidepool.llm.texts import LOWER, slices, text_bytes, word_hashes, word_spans
 
-DEPTH = 5
+DEPTH = 6
 # Never a byte of UTF-8 text. Before a text starts, its history is all ends.
 END = 0xFF
 SPACE = 0x20
@@ -30,6 +33,8 @@ END_WORD = 0
 LEAST_SHARE = 2.0**-22
 # A state must save this many nats of training text for each next symbol it lists.
 STATE_COST = 2.0
+# How much of a word's chance comes from its count.
+COUNT_SHARE = 0.3
 # Distinct keys that a task holds before it hands their counts on.
 MOST_HELD = 3_000_000
 WORDS, WINDOWS = 0, 1
@@ -209,7 +214,7 @@ def score_texts(rows: DataFrame, training: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     that occur in training), ``train_tokens``, ``base_score`` (log10 chance
     when each token is drawn on its own, by counts plus one) and ``score``
-    (log10 chance by the tree). A null text is empty and has only its end.
+    (log10 chance by the tree and the words' counts). A null text is empty and has only its end.
     Rows may repeat; other columns are ignored.
 
     Counts of frequent words go to every task, those of all others are joined.
@@ -218,6 +223,8 @@ def score_texts(rows: DataFrame, training: DataFrame) -> DataFrame:
     found = written(gather(training), "gathered")
     words = found.where(F.col("kind") == WORDS)
     total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    log_spelt = float(np.log10(1 - COUNT_SHARE)) if total else 0.0
+    log_each = float(np.log10(COUNT_SHARE / max(total, 1)))
     frequent = F.col("count") >= total * LEAST_SHARE
     table = words.where(frequent).orderBy("key").toArrow()
     model = spark.sparkContext.broadcast((
@@ -228,32 +235,47 @@ def score_texts(rows: DataFrame, training: DataFrame) -> DataFrame:
         known, counts, tree = model.value
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
-                hashes, first, seen, offsets = read_texts(part.column("text"))
+                hashes, first, seen, _ = read_texts(part.column("text"))
                 distinct, place = np.unique(seen, return_inverse=True)
-                score = np.add.reduceat(log_chances(tree, distinct)[place], offsets[:-1])
-                at, is_known = find(known, hashes)
-                logs = np.zeros(len(hashes))
-                logs[is_known] = np.log10(counts[at[is_known]] + 1)
-                logs, n_known, rare = (np.concatenate([[0], np.cumsum(x)]) for x in (logs, is_known, ~is_known))
+                # A space or the end closes each token.
+                closes = np.flatnonzero(np.isin(seen & 0xFF, (SPACE, END)))
+                keys = np.full(len(closes), END_WORD, np.int64)
+                keys[seen[closes] & 0xFF == SPACE] = hashes
+                first = first + np.arange(len(first))
+                spelt = log_spelt + np.add.reduceat(
+                    log_chances(tree, distinct)[place], np.concatenate([[0], closes[:-1] + 1]))
+                at, is_known = find(known, keys)
+                base, score = np.zeros(len(keys)), spelt.copy()
+                count = counts[at[is_known]]
+                base[is_known] = np.log10(count + 1)
+                score[is_known] = np.logaddexp2(*(x * np.log2(10) for x in (
+                    np.log10(count) + log_each, spelt[is_known]))) / np.log2(10)
+                base, score, n_known, rare = (
+                    np.concatenate([[0], np.cumsum(x)]) for x in (base, score, is_known, ~is_known))
+                rare = pa.array(rare[first], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(first) + 1), pa.array(np.diff(n_known[first])),
-                     pa.array(np.diff(logs[first])), pa.array(score),
-                     pa.ListArray.from_arrays(pa.array(rare[first], pa.int32()), pa.array(hashes[~is_known]))],
-                    ["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
+                    [part.column("doc_id"), *[pa.array(np.diff(x)) for x in (first, n_known[first], base[first], score[first])],
+                     pa.ListArray.from_arrays(rare, pa.array(keys[~is_known])),
+                     pa.ListArray.from_arrays(rare, pa.array(spelt[~is_known]))],
+                    ["doc_id", "n_tokens", "n_known", "base", "score", "rare", "spelt"])
 
     scored = written(
         rows.select("doc_id", "text").mapInArrow(
-            run, "doc_id long, n_tokens long, n_known long, logs double, score double, rare array<long>")
+            run, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, "
+                 "spelt array<double>")
         .withColumn("_row", F.monotonically_increasing_id()), "scored")
-    rare = (scored.select("_row", F.explode("rare").alias("key")).join(words.where(~frequent), "key")
-            .groupBy("_row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")))
-    ends = words.where(F.col("key") == END_WORD).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(ends + 1))
-    return scored.drop("rare").join(rare, "_row", "left").select(
-        "doc_id", "n_tokens",
-        (F.col("n_known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"),
+    own = F.log10("count") + log_each
+    rare = (scored.select("_row", F.inline(F.arrays_zip(F.col("rare").alias("key"), "spelt")))
+            .join(words.where(~frequent), "key").groupBy("_row").agg(
+                F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_base"),
+                F.sum(F.greatest(own, "spelt") - F.col("spelt")
+                      + F.log10(1 + F.pow(F.lit(10.0), -F.abs(own - F.col("spelt"))))).alias("more_score")))
+    rare = scored.drop("rare", "spelt").join(rare, "_row", "left").fillna(0, ["more", "more_base", "more_score"])
+    return rare.select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.col("more")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"), "score")
+        (F.col("base") + F.col("more_base") - F.col("n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"),
+        (F.col("score") + F.col("more_score")).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
