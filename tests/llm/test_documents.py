@@ -114,6 +114,22 @@ def test_shingle_groups_match_brute_force(docs):
     assert Counter(map(tuple, shingle_join.link_documents(docs).collect())) == expected
 
 
+@pytest.mark.parametrize("members", [40, 80])
+def test_two_groups_of_near_copies_are_not_paired_all_with_all(spark, members):
+    # Two groups below the least similarity; one member of each is linked to the other's.
+    rng = random.Random(6)
+    own = [[rng.randrange(2**60) for _ in range(n)] for n in (300, 80, 80)]
+    sets = []
+    for i in range(2 * members):
+        sets.append((i, i % 2, sorted(own[0] + own[1 + i % 2] + [rng.randrange(2**60) for _ in range(5)])))
+    sets += [(1000, 2, sets[0][2][:-1]), (1001, 3, sets[1][2][:-1])]
+    sets = spark.createDataFrame(sets, "set_id long, root long, shingles array<long>")
+    pairs = shingle_join.sharing_rare_shingles(sets.select("set_id", "root"), sets.drop("root"))
+    found = set(map(tuple, pairs.collect()))
+    assert {(0, 1000), (1, 1001)} <= found
+    assert len(found) <= 3 * members
+
+
 def test_links_among_many_documents_with_one_passage_are_found(spark):
     rng = random.Random(4)
 
@@ -248,3 +264,21 @@ def test_pipeline_stages_keep_columns_with_clashing_names(spark, docs, tmp_path)
         assert found.columns == table.columns, name
         table = corpus_pipeline.written(found, "stage")
     assert corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path)).count() > 0
+
+
+def test_pipeline_keeps_unlike_documents_without_ids_of_their_own(spark, tmp_path):
+    import corpus_pipeline
+    texts = ["one two three four five six", "red green blue black white grey", "a b c d e f g", "north south east west up down"]
+    rows = [*zip((None, None, 7, 7), texts), (3, texts[2]), (9, texts[0]), (None, None), (None, "")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter(
+        [(None, texts[0]), (None, texts[1]), (3, texts[2]), (7, texts[3]), (None, None), (None, "")])
+
+
+def test_pipeline_mixes_documents_with_one_id_on_their_own(spark, tmp_path):
+    import corpus_pipeline
+    rows = [(5, f"{'word ' * 40}{i}", "a") for i in range(30)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/docs")
+    mixed = Counter(map(tuple, corpus_pipeline.mix(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()))
+    assert set(mixed) <= set(rows) and mixed.total() <= len(rows) + 1

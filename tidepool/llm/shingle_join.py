@@ -19,10 +19,12 @@ PROBES = 48
 LEAST_PROBES = 36
 # Pairs of segments that index a set, at least, if it has that many.
 SUBSETS = 200
-# A signature found in more components than this is common.
-COMMON = 16
-# 64-bit words of the bitmap that rules out pairs before their sets are read.
-BITMAP_WORDS = 8
+# Rows of 16 bytes that may go to every task; more are joined by a shuffle.
+MOST_SENT = 1_000_000
+# Counts by which shingles are ordered, one for each hash value.
+COUNTS = 1 << 20
+# Bits of the map that rules out pairs before their sets are read.
+BITMAP = 512
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 # Upper sizes of the size bands: partners of a set lie in its own band or one beside it.
@@ -142,9 +144,12 @@ def signatures(shingles: np.ndarray, band: int) -> np.ndarray:
 
     For small sets, whose segments would hold next to nothing, it costs less
     to take half as many segments and allow one difference in each: they are
-    indexed whole and with each one shingle left out.
+    indexed whole and with each one shingle left out. Sets too small to differ
+    at all need no index.
     """
     most = 2 * int(BANDS[band]) // 7
+    if not most:
+        return np.zeros(0, np.int64)
     one_off = most <= 3
     segments = most // 2 + 1 if one_off else most + 2
     salt = np.uint64((band + 1) * int(STEP) % 2**64)
@@ -187,8 +192,15 @@ def indexed(sets: DataFrame) -> DataFrame:
     return sets.select("set_id", "shingles").mapInArrow(run, "signature long, set_id long")
 
 
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """Mark written ``rows`` to go to every task, unless they are too many."""
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets have 100 * intersection >= 75 * union."""
+    """The written ``pairs (a, b)`` whose sets have 100 * intersection >= 75 * union."""
+    paired = written(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "paired")
+    sets = sets.join(sent_if_few(paired), "set_id", "left_semi")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
@@ -198,41 +210,90 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common * 100 >= (sizes - common) * 75).select("a", "b"))
 
 
-def sharing_rare_shingles(crowded: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of ``crowded (set_id, root)`` with different roots that may be similar enough.
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """For each of ``COUNTS`` hash values, how many shingles of all ``sets`` have it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTS, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column("shingles").flatten().to_numpy() % COUNTS, minlength=COUNTS)
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["value", "count"])
+
+    found = (sets.select("shingles").mapInArrow(run, "value long, count long")
+             .groupBy("value").agg(F.sum("count").alias("count")).toArrow())
+    counts = np.zeros(COUNTS, np.int64)
+    counts[found.column("value").to_numpy()] = found.column("count").to_numpy()
+    return counts
+
+
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles of each of ``sets (set_id, root, shingles)`` by which its partners are found.
+
+    See `sharing_rare_shingles`. ``rest`` is the number of shingles from this
+    one on, ``known`` the number of those that other sets may hold, too.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                rows, sizes, known, rest, found, maps = [], [], [], [], [], []
+                for i, row in enumerate(part.column("shingles")):
+                    own = row.values.to_numpy()
+                    often = counts.value[own % COUNTS]
+                    shared = own[often > 1]
+                    spare = len(shared) - -(-3 * len(own) // 4) + 1
+                    if spare <= 0:
+                        continue
+                    found.append(shared[np.lexsort((shared, often[often > 1]))[:spare]])
+                    rows.append(np.full(spare, i))
+                    rest.append(len(shared) - np.arange(spare))
+                    sizes.append(np.full(spare, len(own)))
+                    known.append(np.full(spare, len(shared)))
+                    flipped = np.bincount(shared % BITMAP, minlength=BITMAP) % 2
+                    maps.append(np.tile(np.packbits(flipped.astype(np.uint8)).view(np.int64), spare))
+                if rows:
+                    rows = pa.array(np.concatenate(rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("set_id").take(rows), part.column("root").take(rows),
+                         *[pa.array(np.concatenate(x)) for x in (sizes, known, rest, found)],
+                         pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (BITMAP // 64), pa.int32()),
+                                                  pa.array(np.concatenate(maps)))],
+                        ["set_id", "root", "n", "known", "rest", "shingle", "bits"])
+
+    return sets.select("set_id", "root", "shingles").mapInArrow(
+        run, "set_id long, root long, n long, known long, rest long, shingle long, bits array<long>")
+
+
+def sharing_rare_shingles(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of ``apart (set_id, root)`` with different roots that may be similar enough.
 
     Two sets of n and m shingles at similarity 0.75 share at least
     ``3 / 7 * (n + m)``, so three quarters of either. With all shingles in one
     order, they then share one of the first ``n - ceil(0.75 * n) + 1`` of each,
     and as many as they must share stand from there on. Rare shingles come
     first in the order, so sets that have only a passage in common don't meet.
-    Shingles of one set only need no row: they come first and match nothing.
+    How rare a shingle is follows from counts by hash value, which need no
+    join. Shingles of one set only come first and match nothing, so they need no row.
 
     Sets that do meet are compared by a bitmap in which each shingle flips one
     bit: bitmaps differ in no more bits than their sets do in shingles. The
     join thus puts out few pairs but links, and no link is missed.
     """
-    rows = sets.join(crowded, "set_id").select(
-        "set_id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
-    flips = [F.expr(f"bit_xor(if(shiftright(shingle, 6) % {BITMAP_WORDS} = {i}, "
-                    "shiftleft(1L, cast(shingle & 63 as int)), 0L))") for i in range(BITMAP_WORDS)]
-    first = (rows.join(shared, "shingle").groupBy("set_id", "root", "n")
-             .agg(F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("order"),
-                  F.struct(*[flip.alias(f"w{i}") for i, flip in enumerate(flips)]).alias("bits"))
-             .withColumn("known", F.size("order"))
-             .withColumn("spare", F.col("known") - F.ceil(F.col("n") * 3 / 4).cast("int") + 1)
-             .where("spare > 0")
-             .select("set_id", "root", "n", "known", "bits",
-                     F.posexplode(F.slice("order", F.lit(1), F.col("spare"))).alias("at", "one")))
-    first = written(first.select("set_id", "root", "n", "known", "bits", (F.col("known") - F.col("at")).alias("rest"),
-                                 "one.shingle"), "rare-shingles")
-    differing = " + ".join(f"bit_count(x.bits.w{i} ^ y.bits.w{i})" for i in range(BITMAP_WORDS))
-    return (first.alias("x").join(first.alias("y"), F.expr(
-        "x.shingle = y.shingle and x.set_id < y.set_id and x.root <> y.root"
+    first = written(rarest_shingles(written(sets.join(sent_if_few(apart), "set_id"), "apart")), "rare-shingles")
+    # One side leaves out the largest component at each shingle, whose members needn't meet one another.
+    largest = written(first.groupBy("shingle", "root").agg(F.count("*").alias("members")).groupBy("shingle")
+                      .agg(F.max(F.struct("members", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
+                      .where("roots > 1").select("shingle", "largest"), "shared-shingles")
+    first = written(first.join(sent_if_few(largest), "shingle"), "shared-rows")
+    differing = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITMAP // 64))
+    return (first.where("root <> largest").alias("x").join(first.alias("y"), F.expr(
+        "x.shingle = y.shingle and x.root <> y.root and (x.set_id < y.set_id or y.root = y.largest)"
         " and 7 * least(x.rest, y.rest) >= 3 * (x.n + y.n)"
         f" and 7 * (x.known + y.known - ({differing})) >= 6 * (x.n + y.n)"))
-        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
+        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
 
 
 def link_documents(rows: DataFrame) -> DataFrame:
@@ -241,11 +302,10 @@ def link_documents(rows: DataFrame) -> DataFrame:
     Documents link when 100 * intersection >= 75 * union of their 5-word
     shingle sets; ``component_id`` is the smallest doc_id reachable by links.
     Equal sets are one node from the start. Sets that share a signature are
-    first compared with the group's smallest only; pairs whose sets are by
-    then in different components follow, so every link between components
-    is found while large groups of near copies cost one comparison a member.
-    Sets with a signature common to many components, such as those with a
-    shared passage, are paired by their rarest shingles instead.
+    first compared with the group's smallest only, so large groups of near
+    copies cost one comparison a member. Sets that are by then in different
+    components are paired by their rarest shingles, so every link between
+    components is found, and sets with only a passage in common don't meet.
 
     Documents without words are alone; their ``n_shingles`` is 0. Repeated
     rows and repeated ids are rows of their own; a null id is never the
@@ -258,22 +318,17 @@ def link_documents(rows: DataFrame) -> DataFrame:
     groups = written(index.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z"))
                      .where("a <> z").select("signature", "a"), "groups")
     members = written(index.join(groups, "signature"), "members")
-    pairs = members.where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
+    pairs = written(members.where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct(), "pairs")
     links = written(verified(pairs, sets), "links")
     roots = components(links)
 
     # What is left: members of one group in different components, not yet compared.
-    placed = (members.join(roots, members.set_id == roots.node, "left")
-              .select("signature", "a", "set_id", F.coalesce("root", "set_id").alias("root")))
-    split = (placed.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s"),
-                                             F.approx_count_distinct("root").alias("parts"))
-             .where("r <> s").select("signature", (F.col("parts") > COMMON).alias("common")))
-    open_ = written(placed.where("set_id <> a").join(split, "signature"), "open")
-    others = open_.where("not common").select("signature", F.col("set_id").alias("b"), F.col("root").alias("other"))
-    rare = (open_.where("not common").join(others, "signature").where("set_id < b and root <> other")
-            .select(F.col("set_id").alias("a"), "b"))
-    crowded = written(open_.where("common").select("set_id", "root").distinct(), "crowded")
-    more = written(verified(rare.unionByName(sharing_rare_shingles(crowded, sets)).distinct(), sets), "links")
+    placed = (members.where("a <> set_id").join(roots, members.set_id == roots.node, "left")
+              .select("signature", "set_id", F.coalesce("root", "set_id").alias("root")))
+    split = (placed.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s"))
+             .where("r <> s").select("signature"))
+    apart = written(placed.join(split, "signature", "left_semi").select("set_id", "root").distinct(), "apart")
+    more = written(verified(written(sharing_rare_shingles(apart, sets), "pairs"), sets), "links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
