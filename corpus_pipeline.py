@@ -37,19 +37,28 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
-    linked = link_documents(docs.select("doc_id", "text"))
-    first = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    return (docs.join(first, docs.doc_id.eqNullSafe(F.col("_first")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """One document, that of the smallest id, of each group of near copies.
+
+    ``docs`` must be read from Parquet: rows are told apart by their place in
+    it, so unlike texts stay whatever their ids.
+    """
+    placed = docs.withColumn("_place", written_place())
+    linked = link_documents(placed.select(F.col("_place").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_place"), "component_id")
+    first = (placed.select("_place", "doc_id").join(linked, "_place").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_place"))["_place"].alias("_place")))
+    return placed.join(first, "_place", "left_semi").drop("_place")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in training order, each as often as the mix of sources begins it."""
-    mixed = mix_sources(docs.select("doc_id", "source", word_count().alias("size"))).select(
-        F.col("doc_id").alias("_mixed"), F.explode("positions").alias("_position"))
-    return (docs.join(mixed, docs.doc_id.eqNullSafe(F.col("_mixed")))
-            .orderBy("_position", "_mixed").select(*[docs[c] for c in docs.columns]))
+    """Documents in training order, each as often as the mix of sources begins it.
+
+    ``docs`` must be read from Parquet, as rows are told apart by their place in it.
+    """
+    placed = docs.withColumn("_place", written_place())
+    mixed = mix_sources(placed.select(F.col("_place").alias("doc_id"), "source", word_count().alias("size"))).select(
+        F.col("doc_id").alias("_place"), F.explode("positions").alias("_position"))
+    return placed.join(mixed, "_place").orderBy("_position", "_place").select(*[docs[c] for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
