@@ -25,6 +25,8 @@ MOST_SENT = 1_000_000
 COUNTS = 1 << 20
 # Bits of the map that rules out pairs before their sets are read.
 BITMAP = 512
+# Bits in which the maps of x and y differ: no more than their sets differ in shingles.
+DIFFERING = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITMAP // 64))
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 # Upper sizes of the size bands: partners of a set lie in its own band or one beside it.
@@ -114,20 +116,33 @@ def sets_with_company(found: DataFrame) -> DataFrame:
             .select("set_id", "doc_id", "text_key"))
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A map in which each shingle flips one bit, as 64-bit numbers."""
+    flipped = np.bincount(shingles % BITMAP, minlength=BITMAP) % 2
+    return np.packbits(flipped.astype(np.uint8)).view(np.int64)
+
+
+def bitmaps(maps: list[np.ndarray]) -> pa.Array:
+    """One list for each map."""
+    offsets = pa.array(np.arange(len(maps) + 1) * (BITMAP // 64), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(maps)))
+
+
 def shingles_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``(set_id, shingles)`` of the chosen documents, from their whole texts."""
+    """``(set_id, n, bits, shingles)`` of the chosen documents, from their whole texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = shingle_sets(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), pa.array(found, pa.list_(pa.int64()))], ["set_id", "shingles"])
+                    [part.column("set_id"), pa.array([len(x) for x in found]), bitmaps([bitmap(x) for x in found]),
+                     pa.array(found, pa.list_(pa.int64()))], ["set_id", "n", "bits", "shingles"])
 
     texts = rows.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     same = texts.doc_id.eqNullSafe(chosen.doc_id) & (texts.text_key == chosen.text_key)
     return texts.join(chosen, same).select("set_id", "text").mapInArrow(
-        run, "set_id long, shingles array<long>")
+        run, "set_id long, n long, bits array<long>, shingles array<long>")
 
 
 def signatures(shingles: np.ndarray, band: int) -> np.ndarray:
@@ -198,16 +213,21 @@ def sent_if_few(rows: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The written ``pairs (a, b)`` whose sets have 100 * intersection >= 75 * union."""
-    paired = written(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "paired")
+    """The pairs ``(a, b)`` whose sets have 100 * intersection >= 75 * union.
+
+    Sizes and bitmaps rule out most others, so few sets are read and moved.
+    """
+    maps = sets.select("set_id", "n", "bits")
+    near = written(pairs.join(maps.alias("x"), F.expr("a = x.set_id")).join(maps.alias("y"), F.expr(
+        "b = y.set_id and 4 * x.n >= 3 * y.n and 4 * y.n >= 3 * x.n"
+        f" and 7 * (x.n + y.n - ({DIFFERING})) >= 6 * (x.n + y.n)")).select("a", "b"), "near-pairs")
+    paired = written(near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct(), "paired")
     sets = sets.join(sent_if_few(paired), "set_id", "left_semi")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    sizes = F.size("x") + F.size("y")
-    near = (F.size("x") * 4 >= F.size("y") * 3) & (F.size("y") * 4 >= F.size("x") * 3)
-    return (pairs.join(left, "a").join(right, "b").where(near)
-            .where(common * 100 >= (sizes - common) * 75).select("a", "b"))
+    return (near.join(left, "a").join(right, "b")
+            .where(common * 100 >= (F.size("x") + F.size("y") - common) * 75).select("a", "b"))
 
 
 def shingle_counts(sets: DataFrame) -> np.ndarray:
@@ -252,15 +272,13 @@ def rarest_shingles(sets: DataFrame) -> DataFrame:
                     rest.append(len(shared) - np.arange(spare))
                     sizes.append(np.full(spare, len(own)))
                     known.append(np.full(spare, len(shared)))
-                    flipped = np.bincount(shared % BITMAP, minlength=BITMAP) % 2
-                    maps.append(np.tile(np.packbits(flipped.astype(np.uint8)).view(np.int64), spare))
+                    maps += [bitmap(shared)] * spare
                 if rows:
                     rows = pa.array(np.concatenate(rows))
                     yield pa.RecordBatch.from_arrays(
                         [part.column("set_id").take(rows), part.column("root").take(rows),
                          *[pa.array(np.concatenate(x)) for x in (sizes, known, rest, found)],
-                         pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (BITMAP // 64), pa.int32()),
-                                                  pa.array(np.concatenate(maps)))],
+                         bitmaps(maps)],
                         ["set_id", "root", "n", "known", "rest", "shingle", "bits"])
 
     return sets.select("set_id", "root", "shingles").mapInArrow(
@@ -282,17 +300,16 @@ def sharing_rare_shingles(apart: DataFrame, sets: DataFrame) -> DataFrame:
     bit: bitmaps differ in no more bits than their sets do in shingles. The
     join thus puts out few pairs but links, and no link is missed.
     """
-    first = written(rarest_shingles(written(sets.join(sent_if_few(apart), "set_id"), "apart")), "rare-shingles")
+    first = written(rarest_shingles(written(sets.select("set_id", "shingles").join(sent_if_few(apart), "set_id"), "apart")), "rare-shingles")
     # One side leaves out the largest component at each shingle, whose members needn't meet one another.
     largest = written(first.groupBy("shingle", "root").agg(F.count("*").alias("members")).groupBy("shingle")
                       .agg(F.max(F.struct("members", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
                       .where("roots > 1").select("shingle", "largest"), "shared-shingles")
     first = written(first.join(sent_if_few(largest), "shingle"), "shared-rows")
-    differing = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITMAP // 64))
     return (first.where("root <> largest").alias("x").join(first.alias("y"), F.expr(
         "x.shingle = y.shingle and x.root <> y.root and (x.set_id < y.set_id or y.root = y.largest)"
         " and 7 * least(x.rest, y.rest) >= 3 * (x.n + y.n)"
-        f" and 7 * (x.known + y.known - ({differing})) >= 6 * (x.n + y.n)"))
+        f" and 7 * (x.known + y.known - ({DIFFERING})) >= 6 * (x.n + y.n)"))
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
 
 
@@ -314,11 +331,12 @@ def link_documents(rows: DataFrame) -> DataFrame:
     found = written(summaries(rows), "summaries")
     chosen = written(sets_with_company(found), "chosen")
     sets = written(shingles_of(rows, chosen), "shingles")
-    index = indexed(sets)
-    groups = written(index.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z"))
-                     .where("a <> z").select("signature", "a"), "groups")
+    # Dealt by signature once, for both the groups and their members.
+    index = indexed(sets).repartition("signature")
+    groups = (index.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z"))
+              .where("a <> z").select("signature", "a"))
     members = written(index.join(groups, "signature"), "members")
-    pairs = written(members.where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct(), "pairs")
+    pairs = members.where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
     links = written(verified(pairs, sets), "links")
     roots = components(links)
 
@@ -328,7 +346,7 @@ def link_documents(rows: DataFrame) -> DataFrame:
     split = (placed.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s"))
              .where("r <> s").select("signature"))
     apart = written(placed.join(split, "signature", "left_semi").select("set_id", "root").distinct(), "apart")
-    more = written(verified(written(sharing_rare_shingles(apart, sets), "pairs"), sets), "links")
+    more = written(verified(sharing_rare_shingles(apart, sets), sets), "links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
