@@ -6,7 +6,7 @@ is the latest change per key with deletes applied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import or_null_text
@@ -47,6 +47,56 @@ def table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.select("empNo", *FIELDS, "log_offset")
 
 
+def day_end_versions(cl: DataFrame) -> DataFrame:
+    """The last version of each employee on each day with a change: ``(empNo, day, department, salary)``.
+
+    Both fields are null where the employee was deleted. Salaries keep ten
+    decimal places, so that sums are exact; a missing one, or one that is no
+    number below 1e20, is 0.
+    """
+    salary = F.coalesce(F.col("salary").try_cast("decimal(30,10)"), F.lit(0).cast("decimal(30,10)"))
+    last = F.max(F.struct("log_time", "log_offset", "department", salary.alias("salary")))
+    return (cl.groupBy("empNo", F.to_date("log_time").alias("day")).agg(last.alias("v"))
+              .select("empNo", "day", "v.department", "v.salary"))
+
+
+def daily_payroll(cl: DataFrame) -> DataFrame:
+    """Headcount and payroll per department at the end of each day with any change.
+
+    An employee's last version of a day adds to its department and takes the
+    version before it out of its own. Sums of these steps run on over quiet
+    days, so no row per employee and day is needed.
+    """
+    versions = day_end_versions(cl)
+    # An employee has one row per day at most.
+    before = Window.partitionBy("empNo").orderBy("day")
+    steps = versions.select(
+        "day", "department", "salary", F.lag("department").over(before).alias("old_department"),
+        F.lag("salary").over(before).alias("old_salary")).select("day", F.inline(F.array(
+            F.struct(F.lit(1).alias("sign"), "department", "salary"),
+            F.struct(F.lit(-1).alias("sign"), F.col("old_department").alias("department"),
+                     F.col("old_salary").alias("salary")))))
+    # Days are few: they and the departments' daily sums fit into small windows.
+    days = versions.select("day").distinct().select(
+        "day", F.row_number().over(Window.orderBy("day")).alias("place"), F.count("*").over(Window.partitionBy())
+        .cast("int").alias("last"))
+    by_day = Window.partitionBy("department").orderBy("place")
+    sums = (steps.where(F.col("department").isNotNull()).groupBy("day", "department")
+            .agg(F.sum("sign").alias("heads"), F.sum(F.col("sign") * F.col("salary")).alias("pay"))
+            .join(days, "day")
+            .select("department", "place", F.sum("heads").over(by_day).alias("headcount"),
+                    F.sum("pay").over(by_day).alias("payroll"),
+                    (F.coalesce(F.lead("place").over(by_day), F.col("last") + 1) - 1).alias("until")))
+    return (sums.where("headcount > 0").withColumn("place", F.explode(F.sequence("place", "until")))
+            .join(days, "place")
+            .select("day", "department", "headcount", F.col("payroll").cast("double").alias("payroll")))
+
+
+def department_payroll_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount and payroll per department as of each day's end (copies collapse in the aggregation)."""
+    return daily_payroll(changelog(spark, tables_dir, distinct=False))
+
+
 def passes(df: DataFrame | None = None) -> Column:
     """Title filter: department exactly 'IT' and age ≤ 65 (null age as 0)."""
     return ((F.col("department") == DEPARTMENT)
@@ -221,3 +271,14 @@ def department_headcount_changes(spark: SparkSession, tables_dir: str) -> DataFr
     out = count_changes(changelog(spark, tables_dir))
     return out.select("log_offset", "department", "delta",
                       F.col("count").cast("bigint").alias("count"))
+
+DAILY_PAYROLL_SQL = """
+with log as (select distinct log_offset, log_time, empNo, employee from employee_changes where empNo is not null),
+days as (select distinct cast(log_time as date) as day from log),
+versions as (
+  select day, empNo, arg_max_null(employee, (log_time, log_offset)) as employee
+  from days join log on log_time < day + interval 1 day group by day, empNo)
+select day, employee.department as department, count(*) as headcount,
+       sum(coalesce(employee.salary, 0)) as payroll
+from versions where employee.department is not null group by all
+"""

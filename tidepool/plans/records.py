@@ -73,12 +73,12 @@ def record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, tables_dir, TABLE)
 
 
-def decoded(df: DataFrame, fields) -> DataFrame:
-    """Records with status and typed fields decoded from the JSON value."""
+def decoded(df: DataFrame, fields, *more: Column) -> DataFrame:
+    """Records with status and typed fields decoded from the JSON value, and ``more`` columns."""
     text = utf8_text(F.col("value"))
     return (df.withColumn("_d", decode_json(text, fields))
               .select("topic", "partition", "offset", utf8_text(F.col("key")).alias("key"),
-                      "_d.status", *[f"_d.{n}" for n, _ in fields], "value"))
+                      "_d.status", *[f"_d.{n}" for n, _ in fields], "value", *more))
 
 
 def _topic(spark: SparkSession, tables_dir: str, topic: str, fields) -> DataFrame:

@@ -14,7 +14,7 @@ from tidepool.functions.retail import mask_card, purchase_amount, reward_points
 from tidepool.operators import scan
 from tidepool.operators.records import route
 from tidepool.schemas import TRANSACTION, TRANSACTION_FIELDS
-from tidepool.sources.logs import read_records
+from tidepool.sources.logs import read_log, read_records
 from tidepool.sources import sinks
 
 TABLE = "purchase_log"
@@ -52,6 +52,35 @@ def retail_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
                               "purchaseDate", "zipCode"))
 
 
+def item_pairs(df: DataFrame, split: int = 500) -> DataFrame:
+    """Items of ``df (customerId, purchaseDate, itemPurchased)`` that share baskets.
+
+    A basket is what a customer buys on one day, each item once. Baskets of
+    more than ``split`` items are cut into parts; each part meets the whole
+    basket in a task of its own, and pairs are counted there before the shuffle.
+    """
+    basket = ["customerId", "day"]
+    items = (df.select("customerId", F.to_date("purchaseDate").alias("day"), F.col("itemPurchased").alias("item"))
+               .where(" and ".join(f"{c} is not null" for c in [*basket, "item"])).distinct())
+    large = (items.groupBy(*basket).agg(F.ceil(F.count("*") / split).alias("parts")).where("parts > 1"))
+    parted = items.join(large, basket, "left").fillna(1, ["parts"])
+    first = parted.select(*basket, F.col("item").alias("item_a"), F.expr("pmod(xxhash64(item), parts)").alias("part"))
+    second = parted.select(*basket, F.col("item").alias("item_b"),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    pairs = (first.join(second, [*basket, "part"]).where("item_a < item_b")
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("baskets")))
+    baskets = items.groupBy("item").agg(F.count("*").alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(baskets.select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"baskets_{side}")),
+                           f"item_{side}")
+    return pairs.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items in the same baskets, with each item's own number of baskets (copies change no basket)."""
+    return item_pairs(read_log(spark, tables_dir, TABLE, ["customerId", "purchaseDate", "itemPurchased"]))
+
+
 def rewards(df: DataFrame) -> DataFrame:
     """Amount and whole reward points per purchase; ``rewardTotal`` stays 0."""
     amount = purchase_amount(F.col("price"), F.col("quantity"))
@@ -262,3 +291,15 @@ def json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = sinks.write_table(as_json_records(purchases(spark, tables_dir)),
                              run_folder(spark, "json_export"))
     return spark.read.schema("log_offset bigint, key_json string, value_json string").parquet(path)
+
+ITEM_PAIRS_SQL = """
+with items as (
+  select distinct customerId, cast(purchaseDate as date) as day, itemPurchased as item from purchase_log
+  where customerId is not null and purchaseDate is not null and itemPurchased is not null),
+totals as (select item, count(*) as n from items group by item)
+select a.item as item_a, b.item as item_b, count(*) as baskets,
+       any_value(x.n) as baskets_a, any_value(y.n) as baskets_b
+from items a join items b on a.customerId = b.customerId and a.day = b.day and a.item < b.item
+join totals x on x.item = a.item join totals y on y.item = b.item
+group by a.item, b.item
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import sketches, windows
+from tidepool.operators import scan, sketches, windows
 from tidepool.sources.logs import read_records
 
 TABLE = "page_views"
@@ -118,6 +118,37 @@ def windowed_counts_drop_late(spark: SparkSession, tables_dir: str) -> DataFrame
     return on_time_counts(late_flags(df))
 
 
+def moves(df: DataFrame, gap_seconds: int = 60, bucket_seconds: int = 600) -> DataFrame:
+    """Each page view with the one before it in the same session: one row per move.
+
+    ``df (log_offset, log_time, remoteAddr, url)`` may hold copies. Views of an
+    address at most ``gap_seconds`` apart share a session; equal times are
+    ordered by offset. The earlier view may lie in another time bucket, so a
+    busy address is spread over many tasks.
+    """
+    seen = (df.where(F.col("remoteAddr").isNotNull() & F.col("url").isNotNull())
+              .select("log_offset", F.unix_millis("log_time").alias("t"), "remoteAddr", "url"))
+    with_last = scan.last_before(seen, ["remoteAddr"], ["t", "log_offset"], F.struct("t", "url"), "earlier",
+                                 F.floor(F.col("t") / (bucket_seconds * 1000)), distinct_on=["log_offset"])
+    return (with_last.where(F.col("t") - F.col("earlier.t") <= gap_seconds * 1000)
+            .select("remoteAddr", F.col("earlier.url").alias("from_url"), F.col("url").alias("to_url")))
+
+
+def count_moves(df: DataFrame) -> DataFrame:
+    """Moves and distinct visitors per pair of pages.
+
+    Visitors are grouped first, so a pair that everyone takes is split by address.
+    """
+    return (df.groupBy("from_url", "to_url", "remoteAddr").agg(F.count("*").alias("n"))
+              .groupBy("from_url", "to_url")
+              .agg(F.sum("n").alias("moves"), F.count("*").alias("visitors")))
+
+
+def navigation_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visitors go from one page to the next, and how many of them do."""
+    return count_moves(moves(raw_views(spark, tables_dir, "log_time", "remoteAddr", "url")))
+
+
 def hourly_visitors(df: DataFrame) -> DataFrame:
     """Estimated distinct addresses per URL per hour (HyperLogLog)."""
     w = F.window("log_time", "1 hour")
@@ -214,3 +245,14 @@ SELECT url, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS
        count(*) AS count
 FROM l WHERE NOT late AND url IS NOT NULL GROUP BY url, ws
 """
+
+NAVIGATION_SQL = """
+with seen as (
+  select distinct log_offset, epoch_us(log_time) // 1000 as t, remoteAddr, url
+  from page_views where remoteAddr is not null and url is not null),
+steps as (
+  select remoteAddr, url as to_url, t - lag(t) over w as gap, lag(url) over w as from_url
+  from seen window w as (partition by remoteAddr order by t, log_offset))
+select from_url, to_url, count(*) as moves, count(distinct remoteAddr) as visitors
+from steps where gap <= 60000 group by from_url, to_url
+"""

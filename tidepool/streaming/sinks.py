@@ -104,9 +104,14 @@ class KeyedTable:
             .parquet(f"{self.path}/_commits/batch={batch_id}")
 
 
-def append_files(df: DataFrame, path: str, checkpoint: str, trigger_once: bool = True):
-    """Start an append-mode Parquet file sink (exactly once via its log)."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
+def append_files(df: DataFrame, path: str, checkpoint: str, trigger_once: bool = True,
+                 partition_by: Sequence[str] = ()):
+    """Start an append-mode Parquet file sink (exactly once via its log).
+
+    With ``partition_by``, each value has a folder of its own. The log commits
+    a micro-batch's files in all folders at once.
+    """
+    writer = (df.writeStream.format("parquet").outputMode("append").partitionBy(*partition_by)
                 .option("path", path).option("checkpointLocation", checkpoint))
     if trigger_once:
         writer = writer.trigger(availableNow=True)
