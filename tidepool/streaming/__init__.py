@@ -1,9 +1,9 @@
 """Structured Streaming forms of the jobs.
 
 Streams read a folder of Parquet files (or any source with the same
-columns), drop redelivered copies within a watermark, keep state in the
-checkpointed state store and write through exactly-once sinks: file sinks
-for append outputs, and batch-id-versioned keyed tables for updatable
-outputs.  The watermark delay must cover the worst lateness of the input;
-then no record is dropped and the state stays bounded by event time.
+columns), drop redelivered copies, keep state in the checkpointed state
+store and write through exactly-once sinks: file sinks for append outputs,
+and batch-id-versioned keyed tables for updatable outputs.  Windows and
+joins in time keep their records by day instead of a state, so late
+records revise their results (``revised``).
 """
