@@ -193,6 +193,25 @@ def test_topic_reader_needs_the_connector(spark):
         pytest.skip("a Kafka connector is installed")
 
 
+def test_merge_rewrites_only_the_parts_with_changed_keys(spark, scratch_dir):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "id string, seq bigint, name string, deleted boolean")
+    rows = [(f"k{i}", i, "old", False) for i in range(200)]
+    ingest.merge_batch(spark, batch(*rows, (None, 200, "no key", False)), scratch_dir, ["id"], "seq", ["name"], parts=8)
+    before = ingest.merged_parts(spark, scratch_dir)
+    assert set(before) == set(range(8))
+    # The number of parts given later doesn't count.
+    ingest.merge_batch(spark, batch(("k7", 300, "new", False)), scratch_dir, ["id"], "seq", ["name"], parts=3)
+    after = ingest.merged_parts(spark, scratch_dir)
+    assert len([p for p in before if after[p] != before[p]]) == 1 and set(after) == set(before)
+    expected = {r[0]: r[2] for r in rows} | {"k7": "new"}
+    table = ingest.merged_table(spark, scratch_dir)
+    assert table.count() == 200 and {r.id: r.name for r in table.collect()} == expected
+    ingest.merge_batch(spark, batch((None, 301, "no key", False)), scratch_dir, ["id"], "seq", ["name"])
+    assert ingest.merged_parts(spark, scratch_dir) == after
+    assert ingest.applied_upto(spark, scratch_dir) == 301
+
+
 def test_merge_resumes_after_the_last_applied_offset(spark, sf0001, scratch_dir):
     cl = employees.changelog(spark, sf0001, distinct=False)
     ingest.merge_batch(spark, cl.where(F.col("log_offset") < 100), scratch_dir, ["empNo"],

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_frames
 from tidepool import jobs
 from tidepool.operators import records as routing
-from tidepool.plans import records, retail, scores, text, users, web
+from tidepool.plans import employees, records, retail, sales, scores, surveys, text, users, web
 from tidepool.sources import sinks
 from tidepool.sources.logs import read_table
 
 PAIRS = [(getattr(jobs, name), getattr(plans, name)) for plans, names in [
     (records, ["record_dedup", "partition_by_rule", "json_ingest", "raw_transactions_ingest", "raw_employee_ingest"]),
-    (scores, ["shot_json_scoreboard"]),
+    (scores, ["shot_json_scoreboard", "player_scoreboard"]), (surveys, ["survey_ingest"]),
+    (sales, ["sales_stats", "sales_champion"]),
+    (employees, ["employee_titles", "employee_titles_changelog", "employee_history"]),
     (retail, ["retail_transactions", "retail_patterns", "retail_rewards", "retail_large_purchases",
-              "retail_department_routes"]),
+              "retail_department_routes", "retail_reward_totals"]),
     (text, ["text_normalize", "keyword_filter_split", "word_lengths", "line_rekey", "line_upper_values",
-            "line_branch_merge", "line_foreach_sink", "line_forward_to_topic", "word_count_exact_case",
+            "line_branch_merge", "line_foreach_sink", "line_forward_to_topic", "word_count", "word_count_exact_case",
             "running_word_count"]),
     (users, ["changelog_compaction"]),
     (web, ["late_records", "windowed_counts_drop_late"])] for name in names]
@@ -43,6 +45,12 @@ def test_rejected_records_keep_their_bytes_and_late_ones_a_side_table(spark, sf0
     bad = spark.read.parquet(f"{folder_of(shots, 'json_ingest')}/status=rejected")
     expected = records.quarantine(records.decoded_shots(spark, sf0001))
     assert_same_frames(bad.select(*expected.columns), expected)
+    answers = jobs.survey_ingest(spark, sf0001)
+    bad = spark.read.parquet(f"{folder_of(answers, 'survey_ingest')}/status=rejected")
+    payloads = {r.submission_id: r.payload for r in surveys.submissions(spark, sf0001).collect()}
+    rejected = surveys.survey_ingest(spark, sf0001).where("status = 'rejected'").collect()
+    assert {r.submission_id: r.value for r in bad.collect()} == {
+        r.submission_id: payloads[r.submission_id] for r in rejected} != {}
     late = jobs.late_records(spark, sf0001)
     side = spark.read.parquet(f"{folder_of(late, 'late_records')}/late=true")
     assert side.count() == web.late_records(spark, sf0001).where("late").count() > 0

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.records import merge, split_routes
-from tidepool.plans import records, retail, scores, text, users, web
+from tidepool.operators.tables import snapshot
+from tidepool.plans import employees, records, retail, sales, scores, surveys, text, users, web
 from tidepool.session import run_folder
-from tidepool.sources import sinks
+from tidepool.sources import ingest, sinks
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +91,12 @@ def retail_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published(retail.retail_rewards(spark, tables_dir), "retail_rewards")
 
 
+def retail_reward_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewards with running totals, stored next to the other outputs of the masked purchases."""
+    paths = retail.publish_all(spark, tables_dir, run_folder(spark, "retail_reward_totals"))
+    return spark.read.schema(retail.retail_reward_totals(spark, tables_dir).schema).parquet(paths["reward_totals"])
+
+
 def retail_large_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table of purchases with a high unit price."""
     return published(retail.retail_large_purchases(spark, tables_dir), "retail_large_purchases")
@@ -100,6 +107,29 @@ def retail_department_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published(retail.retail_department_routes(spark, tables_dir), "retail_department_routes", ["route"])
 
 
+# --- sales, scores and surveys ------------------------------------------------
+
+def sales_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of sales statistics, one row a department."""
+    return published(sales.sales_stats(spark, tables_dir), "sales_stats")
+
+
+def sales_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of champions, one row a department."""
+    return published(sales.sales_champion(spark, tables_dir), "sales_champion")
+
+
+def player_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of reported scoreboard rows."""
+    return published(scores.player_scoreboard(spark, tables_dir), "player_scoreboard")
+
+
+def survey_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submissions with typed answers stored, the rejected ones in quarantine."""
+    decoded = surveys.ingest(surveys.submissions(spark, tables_dir), F.col("payload").alias("value"))
+    return with_quarantine(decoded, "survey_ingest")
+
+
 # --- text lines ---------------------------------------------------------------
 
 def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +188,11 @@ def line_forward_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published(text.line_forward_to_topic(spark, tables_dir), "line_forward_to_topic")
 
 
+def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of counts, one row a word in lower case."""
+    return published(text.word_count(spark, tables_dir), "word_count")
+
+
 def word_count_exact_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table of counts, one row a word, case kept."""
     return published(text.word_count_exact_case(spark, tables_dir), "word_count_exact_case")
@@ -170,6 +205,30 @@ def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- changelogs and late data -------------------------------------------------
 
+def employee_titles_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored changelog of the IT-title table."""
+    return published(employees.employee_titles_changelog(spark, tables_dir), "employee_titles_changelog")
+
+
+def employee_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The IT-title table that the stored changelog leads to."""
+    changes = employee_titles_changelog(spark, tables_dir)
+    return snapshot(changes, ["empNo"], "log_offset", changes.columns).select("empNo", *employees.FIELDS)
+
+
+def employee_history(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
+    """The stored version history, extended batch by batch; closed versions are written once."""
+    changes = employees.changelog(spark, tables_dir, distinct=False)
+    folder = run_folder(spark, "employee_history")
+    for batch in employees.offset_batches(changes, batches):
+        ingest.extend_history(spark, folder, batch, ["empNo"], "log_offset", employees.FIELDS)
+    stored = ingest.read_history(spark, folder)
+    if stored is None:
+        return employees.employee_history(spark, tables_dir)
+    return stored.select("empNo", *employees.FIELDS, "valid_from", "valid_to",
+                         F.col("valid_to").isNull().alias("current"))
+
+
 def changelog_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The compacted address log as a table."""
     return published(users.changelog_compaction(spark, tables_dir), "changelog_compaction")

@@ -232,6 +232,16 @@ FROM depts d LEFT JOIN live l ON l.department = d.department GROUP BY d.departme
 """
 
 
+def offset_batches(cl: DataFrame, batches: int) -> list[DataFrame]:
+    """The changelog cut into consecutive offset ranges of equal width; none if it is empty."""
+    low, high = cl.agg(F.min("log_offset"), F.max("log_offset")).first()
+    if low is None:
+        return []
+    width = (high - low) // batches + 1
+    return [cl.where((F.col("log_offset") >= low + i * width) & (F.col("log_offset") < low + (i + 1) * width))
+            for i in range(batches)]
+
+
 def employee_table_merge(spark: SparkSession, tables_dir: str,
                          batches: int = 4) -> DataFrame:
     """Upsert the changelog batch by batch into a persistent employee table.
@@ -246,13 +256,10 @@ def employee_table_merge(spark: SparkSession, tables_dir: str,
     from tidepool.sources import ingest
     target = run_folder(spark, "employee_table_merge")
     cl = changelog(spark, tables_dir, distinct=False)
-    low, high = cl.agg(F.min("log_offset"), F.max("log_offset")).first()
-    if low is None:
+    consecutive = offset_batches(cl, batches)
+    if not consecutive:
         return current(cl).select("empNo", *FIELDS, "log_offset")
-    width = (high - low) // batches + 1
-    cuts = [(low + i * width, low + (i + 1) * width) for i in range(batches)]
-    for start, end in cuts + cuts[-1:]:
-        batch = cl.where((F.col("log_offset") >= start) & (F.col("log_offset") < end))
+    for batch in consecutive + consecutive[-1:]:
         ingest.merge_batch(spark, batch, target, ["empNo"], "log_offset", FIELDS)
     # A resumed run takes only changes after the last applied offset: none here.
     ingest.merge_since(spark, cl, target, ["empNo"], "log_offset", FIELDS)

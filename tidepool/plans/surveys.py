@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import json_type, json_value
@@ -11,8 +11,13 @@ from tidepool.sources.logs import read_records, read_table
 ANSWERS = "array<struct<questionId:string,answer:string>>"
 
 
-def ingest(df: DataFrame) -> DataFrame:
-    """Submissions with status and typed answers.
+def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questionnaire submissions as they came in, copies dropped."""
+    return read_records(spark, tables_dir, "survey_submissions", ["template_id", "payload"])
+
+
+def ingest(df: DataFrame, *also: str | Column) -> DataFrame:
+    """Submissions with status and typed answers, and the columns ``also``.
 
     A payload is rejected when null, empty, or not a JSON array of objects.
     Answer values are kept as text, in payload order, repeats included.
@@ -25,13 +30,12 @@ def ingest(df: DataFrame) -> DataFrame:
           & F.coalesce(objects_only, F.lit(False)))
     return df.select("submission_id", "template_id",
                      F.when(ok, "ok").otherwise("rejected").alias("status"),
-                     F.when(ok, parsed).alias("answers"))
+                     F.when(ok, parsed).alias("answers"), *also)
 
 
 def survey_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed answer arrays keyed by template."""
-    return ingest(read_records(spark, tables_dir, "survey_submissions",
-                               ["template_id", "payload"]))
+    return ingest(submissions(spark, tables_dir))
 
 
 def first_valid_template(templates: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from tidepool.operators.tables import compact
 
 PROGRESS_SCHEMA = "topic string, partition int, next_offset bigint, version bigint"
+MERGE_COMMITS_SCHEMA = "version bigint, applied_upto bigint, parts int, rewritten array<int>"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -98,46 +99,64 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def _merge_commits(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    return _read_or_none(spark, f"{target_dir}/commits", MERGE_COMMITS_SCHEMA)
+
+
+def merged_parts(spark: SparkSession, target_dir: str) -> dict[int, str]:
+    """The folder with the committed rows of each part of a merge target, by part number."""
+    commits = _merge_commits(spark, target_dir)
+    if commits is None:
+        return {}
+    latest = (commits.select("version", F.explode("rewritten").alias("part"))
+              .groupBy("part").agg(F.max("version").alias("version")))
+    # One small row for each part, however many merges there were.
+    return {r["part"]: f"{target_dir}/data/version={r['version']}/part={r['part']}"
+            for r in latest.collect()}
+
+
 def merged_table(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    """Latest committed version of a merge target (tombstones included)."""
-    commits = _read_or_none(spark, f"{target_dir}/commits", "version bigint, applied_upto bigint")
-    version = _latest_version(commits)
-    if version == 0:
-        return None
-    return spark.read.parquet(f"{target_dir}/data/version={version}")
+    """Committed rows of a merge target (tombstones included); None before its first change."""
+    folders = merged_parts(spark, target_dir)
+    return spark.read.parquet(*folders.values()) if folders else None
 
 
 def applied_upto(spark: SparkSession, target_dir: str) -> int | None:
-    """Largest sequence number applied by the last committed merge (to resume)."""
-    commits = _read_or_none(spark, f"{target_dir}/commits", "version bigint, applied_upto bigint")
-    if commits is None:
-        return None
-    row = commits.orderBy(F.desc("version")).select("applied_upto").first()
-    return None if row is None else row[0]
+    """Largest sequence number applied by the committed merges (to resume)."""
+    commits = _merge_commits(spark, target_dir)
+    return None if commits is None else commits.agg(F.max("applied_upto")).first()[0]
 
 
 def merge_batch(spark: SparkSession, changes: DataFrame, target_dir: str,
-                keys: Sequence[str], seq: str, columns: Sequence[str]) -> int:
+                keys: Sequence[str], seq: str, columns: Sequence[str], parts: int = 32) -> int:
     """Upsert a batch of changes (with ``deleted``) into the target; returns the version.
 
     The target keeps the latest change per key *including tombstones*, so
-    applying a batch twice, or an older batch again, changes nothing.  Each
-    merge writes a new version folder and then commits it.
+    applying a batch twice, or an older batch again, changes nothing.  It is
+    split into ``parts`` by key hash, a number that its first merge fixes:
+    choose one that leaves a few GB to a part.  A merge reads and rewrites
+    only the parts with changed keys, into a new version folder, and then
+    commits which those are.
     """
-    commits = _read_or_none(spark, f"{target_dir}/commits", "version bigint, applied_upto bigint")
+    commits = _merge_commits(spark, target_dir)
     version = _latest_version(commits) + 1
-    current = merged_table(spark, target_dir)
+    if version > 1:
+        parts = commits.agg(F.max("parts")).first()[0]
     cols = list(dict.fromkeys([*keys, seq, *columns, "deleted"]))
-    both = changes.select(*cols)
-    if current is not None:
-        both = current.select(*cols).unionByName(both)
-    state = compact(both, keys, seq, cols)
-    state.write.mode("overwrite").parquet(f"{target_dir}/data/version={version}")
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    touched = [r[0] for r in changes.dropna(subset=list(keys)).select(part).distinct().collect()]
+    if touched:
+        both = changes.select(*cols)
+        folders = merged_parts(spark, target_dir)
+        current = [folders[p] for p in touched if p in folders]
+        if current:
+            both = spark.read.parquet(*current).select(*cols).unionByName(both)
+        # Rebalancing gives a part few files, but several tasks if it is large.
+        (compact(both, keys, seq, cols).withColumn("part", part).hint("rebalance", F.col("part"))
+         .write.mode("overwrite").partitionBy("part").parquet(f"{target_dir}/data/version={version}"))
     upto = changes.agg(F.max(seq)).first()[0]
-    prior = applied_upto(spark, target_dir)
-    upto = max(v for v in (upto, prior) if v is not None) if (upto, prior) != (None, None) else None
-    spark.createDataFrame([(version, upto)], "version bigint, applied_upto bigint") \
-        .write.mode("append").parquet(f"{target_dir}/commits")
+    spark.createDataFrame([(version, upto, parts, touched)], MERGE_COMMITS_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{target_dir}/commits")
     return version
 
 
