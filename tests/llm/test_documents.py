@@ -282,3 +282,16 @@ def test_pipeline_mixes_documents_with_one_id_on_their_own(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/docs")
     mixed = Counter(map(tuple, corpus_pipeline.mix(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()))
     assert set(mixed) <= set(rows) and mixed.total() <= len(rows) + 1
+
+
+def test_clashing_input_columns_are_replaced(spark):
+    rows = spark.createDataFrame([(i, "a word", "ab"[i % 2], 2) for i in range(9)],
+                                 "doc_id bigint, text string, source string, size bigint")
+    names = ["target", "source_size", "taken", "shard", "Slot", "n_lines", "n_removed", "_key", "_doc", "share"]
+    clashing = rows.withColumns({name: F.lit("mine") for name in names})
+    for operator, results in [(curriculum.mix_sources, ["doc_id", "source_size", "target", "taken", "positions"]),
+                              (lines.remove_boilerplate, ["doc_id", "text", "n_lines", "n_removed"])]:
+        plain, found = (sorted(map(tuple, operator(r).select(*results).collect())) for r in (rows, clashing))
+        assert found == plain
+    found = sharding.shuffle_into_shards(clashing, shards=2).select("doc_id", "shard", "slot").collect()
+    assert sorted((r.shard, r.slot) for r in found) == [(0, i) for i in range(5)] + [(1, i) for i in range(4)]

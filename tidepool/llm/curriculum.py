@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import documents, random_key, running_positions, written
+from tidepool.llm.tables import documents, random_key, running_positions, without_results, written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
+ADDED = ["source_size", "target", "taken", "positions", "share", "slope", "all_words"]
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -81,8 +82,10 @@ def mix_sources(rows: DataFrame, size: str = "size", source: str = "source",
 
     A null source is a source of its own; rows of size 0 take no part; the
     result depends only on the rows, so reruns agree. ``rows`` is written
-    once below ``spark.checkpoint.dir``: pass only the columns needed.
+    once below ``spark.checkpoint.dir``: pass only the columns needed. Other
+    input columns named as in ``ADDED``, or with an underscore in front, are left out.
     """
+    rows = without_results(rows, ADDED, [size, source, key])
     rows = written(rows.withColumn("_key", random_key(key, seed=seed)), "mix")
     sizes = rows.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "_source")

@@ -40,9 +40,11 @@ def remove_boilerplate(rows: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     of the document. A page that is copied as a whole to many sites spreads
     its own lines as well: documents whose full text stands elsewhere too
     lose only lines that also stand in ``min_sites`` different texts, and a
-    near-duplicate step judges the rest. All rows and other columns are kept; a
+    near-duplicate step judges the rest. All rows and other columns are kept,
+    but for input columns named like the two added ones, which are replaced; a
     null text stays null. Repeated rows are treated alike.
     """
+    rows = rows.drop("n_lines", "n_removed", "_doc", "_drop")
     text = F.coalesce("text", F.lit(""))
     cut = F.split(text, "\n")
     lines = (rows.select(F.xxhash64("doc_id", "text").alias("_doc"), F.xxhash64("text").alias("_text"),

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import documents, random_key, running_positions, written
+from tidepool.llm.tables import documents, random_key, running_positions, without_results, written
 
 # The sampler of numpy takes fewer than 10**9 rows at once; larger inputs are
 # drawn in strata, each of which fills the shards evenly.
@@ -52,9 +52,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 17,
     place there. Shard sizes differ by at most one row. Repeated rows and null
     keys take places of their own; an empty table stays empty. ``rows`` is
     written once below ``spark.checkpoint.dir``, so pass only the columns
-    that the result needs.
+    that the result needs. Input columns named ``shard`` or ``slot``, or with an
+    underscore in front, are left out unless one is the ``key``.
     """
     spark = rows.sparkSession
+    rows = without_results(rows, ["shard", "slot"], [key])
     rows = written(rows.withColumns({
         "_partition": F.spark_partition_id(),
         "_local": random_key(key, F.monotonically_increasing_id(), seed=seed),

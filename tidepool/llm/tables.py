@@ -24,6 +24,12 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def without_results(rows: DataFrame, results: list[str], needed: list[str]) -> DataFrame:
+    """``rows`` less the columns that an operator adds itself or uses inside (``_`` in front), but for ``needed``."""
+    return rows.drop(*[c for c in rows.columns
+                       if c not in needed and (c.lower() in results or c.startswith("_"))])
+
+
 def written_place() -> Column:
     """Where a row stands in the order in which its Parquet folder was written.
 
