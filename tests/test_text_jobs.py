@@ -71,3 +71,11 @@ def test_keyword_labels_are_case_sensitive(spark):
     df = lines(spark, ["use kafka", "Kafka", None])
     assert [r.label for r in text.keyword_labels(df).orderBy("log_offset").collect()] == [
         "filter-print-processor", "filternot-print-processor", "filternot-print-processor"]
+
+
+def test_tasks_of_running_counts_stay_small_when_lines_are_many(spark):
+    many = spark.range(100_000).selectExpr("id log_offset", "concat('w', id % 1000) line")
+    counts = text.running_counts(many)
+    assert counts.agg(F.max("n")).first()[0] == 100
+    tasks = counts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert tasks < 12_500  # an eighth: what each of the session's eight shuffle partitions would hold

@@ -156,16 +156,24 @@ def occurrences(df: DataFrame) -> DataFrame:
         split_tokens(F.col("line"), ASCII_WHITESPACE)).alias("position", "word"))
 
 
-def running_counts(df: DataFrame, span: int = scan.OFFSET_BUCKET) -> DataFrame:
+# Bucket of the running counts in log offsets (a line holds many words), and
+# lines whose words one task counts.
+WORD_BUCKET = 1 << 16
+TASK_LINES = 10_000
+
+
+def running_counts(df: DataFrame, span: int = WORD_BUCKET) -> DataFrame:
     """For each occurrence, how often its word was seen so far in log order.
 
     Copies of a line give identical occurrences, which the scan drops in
-    its own shuffle, so ``df`` may still hold redelivered copies.
+    its own shuffle, so ``df`` may still hold redelivered copies. The number
+    of tasks grows with the lines, so the memory of each stays the same.
     """
     occ = occurrences(df)
     counted = scan.running_count(occ, ["word"], ["log_offset", "position"], "n",
                                  scan.offset_bucket(F.col("log_offset"), span),
-                                 distinct_on=["log_offset", "position"])
+                                 distinct_on=["log_offset", "position"],
+                                 partitions=1 + df.count() // TASK_LINES)
     return counted.select("log_offset", F.col("position").cast("int"), "word", "n")
 
 
