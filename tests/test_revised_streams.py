@@ -126,3 +126,25 @@ def test_a_replayed_batch_keeps_its_stamp(spark, scratch_dir):
     first = alerts.stamps(spark).collect()
     alerts.stamp(spark, 0)
     assert alerts.stamps(spark).collect() == first
+
+
+@pytest.fixture()
+def few_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("start", [
+    lambda views, path, ck: revised.ArrivalAlerts(path).start(views, ck),
+], ids=["arrival alerts"])
+def test_a_large_micro_batch_is_stored_by_tasks_of_bounded_size(spark, scratch_dir, few_shuffle_partitions, start):
+    n = 4 * revised.TASK_RECORDS
+    (spark.range(n).selectExpr("id log_offset", "0 log_partition", "timestamp_millis(id) log_time", "'/a' url",
+                               "concat('10.0.0.', id % 200) remoteAddr").coalesce(1).write.parquet(f"{scratch_dir}/in"))
+    start(read_stream(spark, f"{scratch_dir}/in", "page_views"), f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    stored = spark.read.parquet(f"{scratch_dir}/out/page_views").groupBy("_metadata.file_path").count()
+    sizes = [r["count"] for r in stored.collect()]
+    assert sum(sizes) == n
+    assert max(sizes) <= 1.1 * revised.TASK_RECORDS

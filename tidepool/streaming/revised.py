@@ -24,6 +24,8 @@ from tidepool.schemas import RECORD_ID, TABLES
 from tidepool.streaming.sinks import KeyedTable
 
 GAP_SECONDS = 60
+# Records that one task sorts and stores; larger micro-batches get more tasks.
+TASK_RECORDS = 100_000
 
 
 def seconds(n: int) -> Column:
@@ -51,11 +53,13 @@ class History:
         A copy has the same time as its original, so only the days of the
         batch are searched. A replayed batch overwrites its own folder.
         """
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates(self.ids).withColumn("day", F.to_date("log_time"))
-        days = [r[0] for r in rows.select("day").distinct().collect()]
+        spark, keys = batch.sparkSession, ["day", *self.ids]
+        rows = batch.withColumn("day", F.to_date("log_time"))
+        sizes = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
+        days, parts = list(sizes), 1 + sum(sizes.values()) // TASK_RECORDS
+        rows = rows.repartition(parts, *keys).dropDuplicates(keys)
         known = self.stored(spark, batch_id - 1).where(F.col("day").isin(days))
-        (rows.join(known.select("day", *self.ids), ["day", *self.ids], "left_anti")
+        (rows.join(known.select(*keys), keys, "left_anti")
              .write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/batch={batch_id}"))
         return self.stored(spark, batch_id).where(F.col("batch") == batch_id).drop("batch", "day")
 
