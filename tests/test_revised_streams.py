@@ -140,7 +140,8 @@ def few_shuffle_partitions(spark):
     lambda views, path, ck: revised.ArrivalAlerts(path).start(views, ck),
     revised.url_hopping_counts,
     revised.address_minutes,
-], ids=["arrival alerts", "hopping", "minutes"])
+    revised.address_sessions,
+], ids=["arrival alerts", "hopping", "minutes", "sessions"])
 def test_a_large_micro_batch_is_stored_by_tasks_of_bounded_size(spark, scratch_dir, few_shuffle_partitions, start):
     n = 4 * revised.TASK_RECORDS
     (spark.range(n).selectExpr("id log_offset", "0 log_partition", "timestamp_millis(id) log_time", "'/a' url",
