@@ -169,11 +169,12 @@ def running_counts(df: DataFrame, span: int = WORD_BUCKET) -> DataFrame:
     its own shuffle, so ``df`` may still hold redelivered copies. The number
     of tasks grows with the lines, so the memory of each stays the same.
     """
-    occ = occurrences(df)
+    parts = 1 + df.count() // TASK_LINES
+    occ = occurrences(df.repartition(parts, "log_offset"))
     counted = scan.running_count(occ, ["word"], ["log_offset", "position"], "n",
                                  scan.offset_bucket(F.col("log_offset"), span),
                                  distinct_on=["log_offset", "position"],
-                                 partitions=1 + df.count() // TASK_LINES)
+                                 partitions=parts)
     return counted.select("log_offset", F.col("position").cast("int"), "word", "n")
 
 
