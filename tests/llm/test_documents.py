@@ -130,6 +130,23 @@ def test_two_groups_of_near_copies_are_not_paired_all_with_all(spark, members):
     assert len(found) <= 3 * members
 
 
+def test_only_texts_that_may_be_chosen_are_moved(spark):
+    texts = spark.range(5000).select(F.xxhash64("id").alias("text_key"))
+    chosen = texts.limit(100).localCheckpoint()
+    found = {r["text_key"] for r in shingle_join.maybe_chosen(texts, chosen).collect()}
+    assert {r["text_key"] for r in chosen.collect()} <= found
+    assert len(found) < 200
+
+
+def test_sets_with_company_move_their_shingles_once(spark, capsys):
+    rows = spark.createDataFrame([(i, i, i, 60, 2**62, list(range(60))) for i in range(4)],
+                                 "doc_id long, text_key long, set_id long, n_shingles long, edge long, offered array<long>")
+    chosen = shingle_join.sets_with_company(rows)
+    assert len(chosen.collect()) == 4
+    chosen.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_links_among_many_documents_with_one_passage_are_found(spark):
     rng = random.Random(4)
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
@@ -21,6 +21,8 @@ LEAST_PROBES = 36
 SUBSETS = 200
 # Rows of 16 bytes that may go to every task; more are joined by a shuffle.
 MOST_SENT = 1_000_000
+# Numbers of 64 bits in the map of chosen texts.
+MARKS = 1 << 20
 # Counts by which shingles are ordered, one for each hash value.
 COUNTS = 1 << 20
 # Bits of the map that rules out pairs before their sets are read.
@@ -105,14 +107,19 @@ def sets_with_company(found: DataFrame) -> DataFrame:
     """
     sets = written(found.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "text_key", "edge", "offered")).alias("one")).select("set_id", "one.*"), "sets")
-    offers = sets.select("set_id", "edge", F.explode("offered").alias("shingle"))
-    shared = (offers.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-              .where("a <> b").select("shingle"))
-    known = (offers.where("shingle < edge").join(shared, "shingle", "left_semi")
-             .groupBy("set_id").agg(F.count("*").alias("known")))
+    # Dealt by shingle once: both uses read all columns and state the same filter, so Spark shares the shuffle.
+    offers = (sets.select("set_id", "edge", F.explode("offered").alias("shingle"))
+              .where("set_id is not null and shingle is not null")
+              .select("set_id", "shingle", (F.col("shingle") < F.col("edge")).alias("probe")).repartition("shingle"))
+    shared = (offers.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"),
+                                            F.max("probe").alias("probed"))
+              .where("a <> b and probed").select("shingle"))
+    known = (offers.join(shared, "shingle")
+             .groupBy("set_id").agg(F.count_if("probe").alias("known")))
+    # Probes are counted before the join, which then moves no lists.
     probes = F.size(F.filter("offered", lambda s: s < F.col("edge")))
-    return (sets.join(known, "set_id", "left")
-            .where((probes < LEAST_PROBES) | (F.coalesce("known", F.lit(0)) * 3 >= probes))
+    return (sets.select("set_id", "doc_id", "text_key", probes.alias("probes")).join(known, "set_id", "left")
+            .where((F.col("probes") < LEAST_PROBES) | (F.coalesce("known", F.lit(0)) * 3 >= F.col("probes")))
             .select("set_id", "doc_id", "text_key"))
 
 
@@ -128,6 +135,23 @@ def bitmaps(maps: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(maps)))
 
 
+def maybe_chosen(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``text_key`` may be among the chosen ones; few others stay.
+
+    The chosen keys set bits in a map of ``MARKS`` numbers at most, which goes
+    to every task. So the texts of other documents needn't be moved to find out.
+    """
+    def place(key: str) -> Column:
+        return F.shiftrightunsigned(key, 6).bitwiseAND(F.lit(MARKS - 1))
+
+    def bit(key: str) -> Column:
+        return F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
+
+    marks = chosen.groupBy(place("text_key").alias("place")).agg(F.bit_or(bit("text_key")).alias("marked"))
+    return texts.join(F.broadcast(marks), (place("text_key") == F.col("place"))
+                      & (F.col("marked").bitwiseAND(bit("text_key")) != 0), "left_semi")
+
+
 def shingles_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """``(set_id, n, bits, shingles)`` of the chosen documents, from their whole texts."""
 
@@ -141,7 +165,7 @@ def shingles_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
 
     texts = rows.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     same = texts.doc_id.eqNullSafe(chosen.doc_id) & (texts.text_key == chosen.text_key)
-    return texts.join(chosen, same).select("set_id", "text").mapInArrow(
+    return maybe_chosen(texts, chosen).join(chosen, same).select("set_id", "text").mapInArrow(
         run, "set_id long, n long, bits array<long>, shingles array<long>")
 
 
