@@ -130,6 +130,15 @@ def test_two_groups_of_near_copies_are_not_paired_all_with_all(spark, members):
     assert len(found) <= 3 * members
 
 
+def test_components_that_share_a_signature_are_found(spark):
+    members = spark.createDataFrame([(s, i) for s in (7, 8) for i in range(50)] + [(8, 60), (9, 61), (9, 62)],
+                                    "signature long, set_id long")
+    sets = spark.range(70).withColumnRenamed("id", "set_id")
+    roots = spark.createDataFrame([(i, 0) for i in range(50)] + [(61, 61), (62, 61)], "node long, root long")
+    found = shingle_join.components_that_meet(members, sets, roots)
+    assert sorted(map(tuple, found.select("set_id", "root").collect())) == [(i, 0) for i in range(50)] + [(60, 60)]
+
+
 def test_only_texts_that_may_be_chosen_are_moved(spark):
     texts = spark.range(5000).select(F.xxhash64("id").alias("text_key"))
     chosen = texts.limit(100).localCheckpoint()

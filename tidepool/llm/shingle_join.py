@@ -337,6 +337,24 @@ def sharing_rare_shingles(apart: DataFrame, sets: DataFrame) -> DataFrame:
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
 
 
+def components_that_meet(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(set_id, root)`` of all ``sets`` in components that share a signature with another one.
+
+    Only these can hold links not yet found. A component counts once at each
+    signature, however many of its sets have it.
+    """
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
+
+    # The filter is stated so that both uses share the shuffle by signature.
+    met = (placed(members).select("signature", "root").where("signature is not null and root is not null")
+           .repartition("signature").distinct())
+    split = (met.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s"))
+             .where("r <> s").select("signature"))
+    meeting = met.join(split, "signature").select("root").distinct()
+    return placed(sets.select("set_id")).select("set_id", "root").join(meeting, "root", "left_semi")
+
+
 def link_documents(rows: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` per row of ``rows (doc_id, text)``.
 
@@ -364,12 +382,7 @@ def link_documents(rows: DataFrame) -> DataFrame:
     links = written(verified(pairs, sets), "links")
     roots = components(links)
 
-    # What is left: members of one group in different components, not yet compared.
-    placed = (members.where("a <> set_id").join(roots, members.set_id == roots.node, "left")
-              .select("signature", "set_id", F.coalesce("root", "set_id").alias("root")))
-    split = (placed.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s"))
-             .where("r <> s").select("signature"))
-    apart = written(placed.join(split, "signature", "left_semi").select("set_id", "root").distinct(), "apart")
+    apart = written(components_that_meet(members.where("a <> set_id"), sets, roots), "apart")
     more = written(verified(sharing_rare_shingles(apart, sets), sets), "links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
